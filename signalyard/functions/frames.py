@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalyard.session import shared_dir
+from signalyard.session import scratch_path
 
 # A config table (rulebook, run dates) is broadcast only below this many rows.
 BROADCAST_ROW_LIMIT = 10_000
@@ -60,9 +60,20 @@ def window_bounds(run_dates: Sequence[dt.date], window_days: int) -> tuple[dt.da
     return lo, hi
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a small config table only after counting it; larger ones are joined normally."""
-    return F.broadcast(df) if df.count() <= limit else df
+class TableTooLarge(ValueError):
+    """A configuration table meant to be small holds more rows than allowed."""
+
+
+def small_table(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hold a configuration table (rulebook) as a local, broadcastable table after checking its size.
+
+    Reads at most ``limit + 1`` rows in one job; a larger table is an error rather
+    than something broadcast blindly.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise TableTooLarge(f"configuration table has more than {limit} rows")
+    return df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def in_window(ts: Column) -> Column:
@@ -74,13 +85,15 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the written copy.
 
     Used before an exact rank, whose bucket sampling would otherwise recompute the
     whole upstream plan, and to cut long lineage so a lost executor does not replay
-    it. The folder is the cluster's ``spark.checkpoint.dir`` (a private one is
-    created only when the session has none).
+    it. One write job; the folder is the cluster's ``spark.checkpoint.dir`` (a
+    private one is created only when the session has none).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

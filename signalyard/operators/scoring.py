@@ -138,6 +138,26 @@ def window_pipelines(pipelines: DataFrame, run_dates: DataFrame, config: Scoring
         F.count(F.lit(1)).alias("pipelines_run"), F.max("created_at").alias("last_pipeline_at"))
 
 
+def org_contacts(users: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each organization's contact per run date: its rank-1 user when that user scores above 0.
+
+    The same order as the user ranking (score desc, last event desc nulls last, user
+    id) taken as a ``min`` over a struct, so the pick is a map-side partial aggregate
+    and a very large organization never sits whole in one task. Only users with
+    points can be contacts, so only scored events are read.
+    """
+    pts = scored.where(F.col("in_user_score") & F.col("user_id").isNotNull()).groupBy("user_id", "run_date").agg(
+        F.sum(F.when(F.col("family").isin("usage", "buying"), F.col("weight")).otherwise(0)).alias("_score"),
+        F.max("event_timestamp").alias("_last"))
+    owners = users.where(F.col("organization_id").isNotNull()).select(
+        F.col("user_id").alias("_u_id"), F.col("organization_id"))
+    j = pts.where(F.col("_score") > 0).join(owners, F.col("user_id") == F.col("_u_id"), "inner")
+    best = F.min(F.struct((-F.col("_score")).alias("s"), F.col("_last").isNull().alias("n"),
+                          (-F.unix_micros("_last")).alias("t"), F.col("user_id").alias("u")))
+    return j.groupBy("organization_id", "run_date").agg(best.alias("_b")).select(
+        "organization_id", "run_date", F.col("_b.u").alias("contact_user_id"))
+
+
 def org_scores(orgs: DataFrame, users: DataFrame, pipeline_counts: DataFrame, scored: DataFrame,
                contacts: DataFrame, weights: DataFrame, run_dates: DataFrame,
                config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -159,10 +179,8 @@ def org_scores(orgs: DataFrame, users: DataFrame, pipeline_counts: DataFrame, sc
                                    F.col("pipelines_run").alias("_pipes"))
     rule = weights.where((F.col("behavior") == config.pipeline_rule) & (F.col("source") == "ci")).select(
         F.col("weight").cast("long").alias("_pipe_weight")).limit(1)
-    who = contacts.where(F.col("is_contact")).select(
-        F.col("organization_id").alias("_k_org"), F.col("run_date").alias("_k_date"),
-        F.col("user_id").alias("contact_user_id"))
-
+    who = contacts.select(F.col("organization_id").alias("_k_org"), F.col("run_date").alias("_k_date"),
+                          "contact_user_id")
     grid = eligible_orgs(orgs).select("organization_id", "plan_type").crossJoin(run_dates.select("run_date"))
     grid = grid.crossJoin(F.broadcast(rule))
     j = (grid.join(heads, F.col("organization_id") == F.col("_h_org"), "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG, ScoringConfig
-from signalyard.functions.frames import bounded_broadcast, materialize, run_dates_frame
+from signalyard.functions.frames import materialize, run_dates_frame, small_table
 from signalyard.operators import cleaning as C
 from signalyard.operators import scoring as B
 from signalyard.sources.tables import Tables
@@ -67,7 +67,8 @@ class ScoreBuild:
 
     @cached_property
     def weights(self) -> DataFrame:
-        return self.tables.signal_weights
+        """The rulebook, held as a small local table once its size is checked."""
+        return small_table(self.tables.signal_weights)
 
     # ---- events
     @cached_property
@@ -89,11 +90,11 @@ class ScoreBuild:
 
     @cached_property
     def event_rules(self) -> DataFrame:
-        return bounded_broadcast(B.event_rules(self.weights))
+        return F.broadcast(B.event_rules(self.weights))
 
     @cached_property
     def signals(self) -> DataFrame:
-        return bounded_broadcast(B.scoring_signals(self.weights, self.config))
+        return F.broadcast(B.scoring_signals(self.weights, self.config))
 
     @cached_property
     def scored_events(self) -> DataFrame:
@@ -110,7 +111,8 @@ class ScoreBuild:
     @cached_property
     def org_scores(self) -> DataFrame:
         return B.org_scores(self.organizations, self.users, self.pipeline_counts, self.scored_events,
-                            self.user_scores, self.weights, self.run_dates, self.config)
+                            B.org_contacts(self.users, self.scored_events), self.weights, self.run_dates,
+                            self.config)
 
     @cached_property
     def signal_points(self) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG
+from signalyard.functions.frames import materialize
 from signalyard.operators import activation as A
 from signalyard.operators import diagnostics as D
+from signalyard.operators import grading as G
 from signalyard.operators import metrics as M
 from signalyard.operators import quality as Q
 from signalyard.operators import reports as R
@@ -430,3 +432,89 @@ def quality_checks(b: ScoreBuild) -> dict:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.quality_report(quality_checks(_build(spark, folder)))
+
+
+# ---- run-log grading
+
+class RunLogs:
+    """Parsed session logs and run records of one folder, with their runs, steps and answers."""
+
+    def __init__(self, spark: SparkSession, folder: str, config=DEFAULT_CONFIG):
+        self.build = _build(spark, folder)
+        self.config = config
+        t = self.build.tables
+        self.parsed = materialize(G.parse_lines(t.transcript_lines), "session-lines")
+        self.prompts = G.prompts(self.parsed)
+        self.lines = G.run_lines(self.parsed, self.prompts)
+        self.runs = G.assistant_runs(G.all_runs(self.lines, config))
+        self.records = materialize(G.run_records(t.run_records), "run-records")
+
+    def steps(self) -> DataFrame:
+        return G.tool_steps(self.lines, self.runs)
+
+    def answers(self) -> DataFrame:
+        return G.final_answers(self.lines, self.runs)
+
+    def usage(self) -> DataFrame:
+        return G.run_token_usage(self.lines, self.runs)
+
+    def graded(self) -> DataFrame:
+        return G.graded_runs(self.runs, self.answers(), self.steps(), self.usage(), self.records, self.config)
+
+
+def transcript_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return G.transcript_records(RunLogs(spark, folder).parsed)
+
+
+def run_record_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return G.run_record_ingest(_build(spark, folder).tables.run_records)
+
+
+def user_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    return RunLogs(spark, folder).prompts.drop("ts")
+
+
+def assistant_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return RunLogs(spark, folder).runs
+
+
+def tool_steps(spark: SparkSession, folder: str) -> DataFrame:
+    return RunLogs(spark, folder).steps()
+
+
+def final_answers(spark: SparkSession, folder: str) -> DataFrame:
+    return RunLogs(spark, folder).answers()
+
+
+def run_token_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return RunLogs(spark, folder).usage()
+
+
+def answer_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return G.answer_claims(RunLogs(spark, folder).answers())
+
+
+def evidence_pool(spark: SparkSession, folder: str) -> DataFrame:
+    return G.evidence_pool(RunLogs(spark, folder).steps())
+
+
+def evidence_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    logs = RunLogs(spark, folder)
+    return G.evidence_coverage(logs.runs, G.answer_claims(logs.answers()), G.evidence_pool(logs.steps()))
+
+
+def brief_openers(spark: SparkSession, folder: str) -> DataFrame:
+    logs = RunLogs(spark, folder)
+    return G.brief_openers(logs.answers(), logs.records)
+
+
+def draft_lint(spark: SparkSession, folder: str) -> DataFrame:
+    return G.draft_lint(_build(spark, folder).tables.brief_drafts)
+
+
+def graded_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return RunLogs(spark, folder).graded()
+
+
+def grading_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return G.grading_summary(RunLogs(spark, folder).graded())
