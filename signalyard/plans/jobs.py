@@ -18,7 +18,12 @@ from signalyard.operators import grading as G
 from signalyard.operators import metrics as M
 from signalyard.operators import quality as Q
 from signalyard.operators import reports as R
+from signalyard.plans import brief, refresh
 from signalyard.plans.build import ScoreBuild
+from signalyard.session import scratch_path
+from signalyard.sources import ingest, outcome_log
+from signalyard.streaming import clean_events as stream_clean
+from signalyard.streaming import outcomes as stream_outcomes
 
 SIGNAL_POINT_COLUMNS = ["organization_id", "run_date", "signal", "family", "weight", "n_users", "is_pqa",
                         "event_count", "points", "last_seen_at"]
@@ -518,3 +523,86 @@ def graded_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def grading_summary(spark: SparkSession, folder: str) -> DataFrame:
     return G.grading_summary(RunLogs(spark, folder).graded())
+
+
+# ---- sources, sinks and end-to-end plans
+
+def raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Text copies of the seven raw tables, written under the shared folder; rows loaded per table."""
+    return ingest.raw_ingest(spark, folder, scratch_path(spark, "raw-ingest"))
+
+
+def outcome_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome log loaded as text after its header and row-count checks."""
+    return ingest.load_outcome_log(spark, f"{folder.rstrip('/')}/pqa_outcomes.parquet",
+                                   scratch_path(spark, "outcome-log"))
+
+
+def rulebook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated, typed rulebook."""
+    return ingest.validate_rulebook(_build(spark, folder).tables.signal_weights)
+
+
+def mart_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the five marts partitioned by run date and count them back."""
+    return refresh.mart_export(_build(spark, folder), scratch_path(spark, "marts"))
+
+
+def outcome_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests built from the stored log rows, judged; accepted ones appended to a copy of the log."""
+    b = _build(spark, folder)
+    requests = b.tables.pqa_outcomes.select(F.col("outcome_id").alias("request_id"), "organization_id", "outcome",
+                                            "note", "is_test")
+    verdicts = outcome_log.review_requests(requests, b.org_scores, b.config)
+    root = scratch_path(spark, "outcome-append")
+    kept = materialize(verdicts, "outcome-verdicts")
+    outcome_log.append_accepted(kept, f"{root}/outcome_log", f"{root}/rejected")
+    return kept.select("request_id", "organization_id", "accepted", "reason", "run_date", "note_clean")
+
+
+def run_table_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat run table, also written as a headed CSV under the shared folder."""
+    table = materialize(G.run_table(RunLogs(spark, folder).graded()), "run-table")
+    table.coalesce(1).write.mode("overwrite").option("header", True).csv(scratch_path(spark, "run-table-csv"))
+    return table
+
+
+def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The end-to-end weekly refresh; returns the organization scores it published (or held back)."""
+    scores, _, _ = refresh.weekly_refresh(spark, folder, scratch_path(spark, "weekly-refresh"))
+    return scores
+
+
+def score_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the default run dates in one resumable job; per-date counts read from the written marts."""
+    return refresh.score_backfill(spark, folder, scratch_path(spark, "backfill"), list(DEFAULT_CONFIG.run_dates))
+
+
+def guarded_brief(spark: SparkSession, folder: str) -> DataFrame:
+    """Drafted brief lines checked against evidence and wording rules, failures swapped for the template."""
+    b = _build(spark, folder)
+    calls = R.call_list(b.org_scores, b.signal_reasons)
+    rows = R.brief_rows(calls, b.org_outcomes)
+    return brief.guard_brief(b.tables.brief_drafts, rows, calls, b.config)
+
+
+def weekly_brief(spark: SparkSession, folder: str) -> DataFrame:
+    """The brief of the latest list with checked lines and movement since the previous list."""
+    b = _build(spark, folder)
+    calls = materialize(R.call_list(b.org_scores, b.signal_reasons), "call-list")
+    rows = R.brief_rows(calls, b.org_outcomes)
+    guarded = brief.guard_brief(b.tables.brief_drafts, rows, calls, b.config)
+    return brief.weekly_brief(calls, R.list_movement(b.org_scores, b.org_outcomes), guarded, rows)
+
+
+def clean_events_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean event log maintained from the event deliveries read as a stream."""
+    b = _build(spark, folder)
+    return stream_clean.run_clean_events_stream(spark, f"{folder.rstrip('/')}/product_events.parquet*", b.users,
+                                                scratch_path(spark, "clean-events-stream"), b.config)
+
+
+def latest_outcomes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest real outcome per organization and run date, maintained from the log read as a stream."""
+    return stream_outcomes.run_latest_outcomes_stream(spark, f"{folder.rstrip('/')}/pqa_outcomes.parquet*",
+                                                      scratch_path(spark, "latest-outcomes"))
