@@ -65,7 +65,7 @@ def _null_safe_on(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column
     return cond
 
 
-# Sampled rows per bucket when choosing bucket bounds; the driver sees at most
+# Sampled rows per bucket when choosing bucket bounds; the Spark driver sees at most
 # SAMPLE_PER_BUCKET x buckets small key tuples.
 SAMPLE_PER_BUCKET = 20
 
