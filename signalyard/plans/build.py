@@ -16,9 +16,26 @@ from signalyard.config import DEFAULT_CONFIG, ScoringConfig
 from signalyard.functions.frames import materialize, run_dates_frame, small_table
 from signalyard.operators import cleaning as C
 from signalyard.operators import scoring as B
+from signalyard.schemas import TABLE_SCHEMAS
 from signalyard.sources.tables import Tables
 
 
+_OPEN_BUILDS: dict = {}
+
+
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """(table, bytes, modification time) of each stored table under ``folder``."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    out = []
+    for name in TABLE_SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            out.append((name, fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
+
+
 class ScoreBuild:
     """Staging, cleaning and scoring of one folder of tables over the configured run dates."""
 
@@ -29,7 +46,18 @@ class ScoreBuild:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, config: ScoringConfig = DEFAULT_CONFIG) -> "ScoreBuild":
-        return cls(Tables(spark, folder), config)
+        """The build of ``folder`` under ``config``, shared by every job of this Spark application.
+
+        Builds are keyed by the folder, the configuration and the size and modification
+        time of every stored table, so a changed input gets a fresh build while jobs
+        over one data snapshot reuse the tables written once (staging, flags, scores).
+        """
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), config, _fingerprint(spark, folder))
+        build = _OPEN_BUILDS.get(key)
+        if build is None:
+            build = cls(Tables(spark, folder), config)
+            _OPEN_BUILDS[key] = build
+        return build
 
     # ---- staging
     @cached_property
@@ -73,7 +101,7 @@ class ScoreBuild:
     # ---- events
     @cached_property
     def flagged_events(self) -> DataFrame:
-        return C.flag_events(self.staged_events, self.users, self.config)
+        return materialize(C.flag_events(self.staged_events, self.users, self.config), "flagged-events")
 
     @cached_property
     def clean_events(self) -> DataFrame:
@@ -106,13 +134,13 @@ class ScoreBuild:
 
     @cached_property
     def user_scores(self) -> DataFrame:
-        return B.user_scores(self.users, self.scored_events, self.run_dates, self.config)
+        return materialize(B.user_scores(self.users, self.scored_events, self.run_dates, self.config), "user-scores")
 
     @cached_property
     def org_scores(self) -> DataFrame:
-        return B.org_scores(self.organizations, self.users, self.pipeline_counts, self.scored_events,
-                            B.org_contacts(self.users, self.scored_events), self.weights, self.run_dates,
-                            self.config)
+        return materialize(B.org_scores(self.organizations, self.users, self.pipeline_counts, self.scored_events,
+                                        B.org_contacts(self.users, self.scored_events), self.weights,
+                                        self.run_dates, self.config), "org-scores")
 
     @cached_property
     def signal_points(self) -> DataFrame:
@@ -121,7 +149,7 @@ class ScoreBuild:
 
     @cached_property
     def signal_reasons(self) -> DataFrame:
-        return B.signal_reasons(self.signal_points, self.config)
+        return materialize(B.signal_reasons(self.signal_points, self.config), "signal-reasons")
 
     @cached_property
     def org_outcomes(self) -> DataFrame:

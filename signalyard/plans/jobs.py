@@ -441,34 +441,60 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- run-log grading
 
+_RUN_LOGS: dict = {}
+
+
 class RunLogs:
-    """Parsed session logs and run records of one folder, with their runs, steps and answers."""
+    """Parsed session logs and run records of one folder, with their runs, steps and answers.
 
-    def __init__(self, spark: SparkSession, folder: str, config=DEFAULT_CONFIG):
-        self.build = _build(spark, folder)
-        self.config = config
-        t = self.build.tables
+    Shared by the grading jobs of one build: the parsed lines and the derived tables
+    are written once and read by every grading job.
+    """
+
+    def __init__(self, build: ScoreBuild):
+        self.build = build
+        self.config = build.config
+        t = build.tables
         self.parsed = materialize(G.parse_lines(t.transcript_lines), "session-lines")
         self.prompts = G.prompts(self.parsed)
-        self.lines = G.run_lines(self.parsed, self.prompts)
-        self.runs = G.assistant_runs(G.all_runs(self.lines, config))
+        self.lines = materialize(G.run_lines(self.parsed, self.prompts), "run-lines")
+        self.runs = materialize(G.assistant_runs(G.all_runs(self.lines, self.config)), "runs")
         self.records = materialize(G.run_records(t.run_records), "run-records")
+        self._steps = self._answers = self._usage = self._graded = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "RunLogs":
+        build = _build(spark, folder)
+        logs = _RUN_LOGS.get(id(build))
+        if logs is None or logs.build is not build:
+            logs = cls(build)
+            _RUN_LOGS[id(build)] = logs
+        return logs
 
     def steps(self) -> DataFrame:
-        return G.tool_steps(self.lines, self.runs)
+        if self._steps is None:
+            self._steps = materialize(G.tool_steps(self.lines, self.runs), "tool-steps")
+        return self._steps
 
     def answers(self) -> DataFrame:
-        return G.final_answers(self.lines, self.runs)
+        if self._answers is None:
+            self._answers = materialize(G.final_answers(self.lines, self.runs), "final-answers")
+        return self._answers
 
     def usage(self) -> DataFrame:
-        return G.run_token_usage(self.lines, self.runs)
+        if self._usage is None:
+            self._usage = materialize(G.run_token_usage(self.lines, self.runs), "token-usage")
+        return self._usage
 
     def graded(self) -> DataFrame:
-        return G.graded_runs(self.runs, self.answers(), self.steps(), self.usage(), self.records, self.config)
+        if self._graded is None:
+            self._graded = materialize(G.graded_runs(self.runs, self.answers(), self.steps(), self.usage(),
+                                                     self.records, self.config), "graded-runs")
+        return self._graded
 
 
 def transcript_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return G.transcript_records(RunLogs(spark, folder).parsed)
+    return G.transcript_records(RunLogs.open(spark, folder).parsed)
 
 
 def run_record_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,40 +502,40 @@ def run_record_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_prompts(spark: SparkSession, folder: str) -> DataFrame:
-    return RunLogs(spark, folder).prompts.drop("ts")
+    return RunLogs.open(spark, folder).prompts.drop("ts")
 
 
 def assistant_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return RunLogs(spark, folder).runs
+    return RunLogs.open(spark, folder).runs
 
 
 def tool_steps(spark: SparkSession, folder: str) -> DataFrame:
-    return RunLogs(spark, folder).steps()
+    return RunLogs.open(spark, folder).steps()
 
 
 def final_answers(spark: SparkSession, folder: str) -> DataFrame:
-    return RunLogs(spark, folder).answers()
+    return RunLogs.open(spark, folder).answers()
 
 
 def run_token_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return RunLogs(spark, folder).usage()
+    return RunLogs.open(spark, folder).usage()
 
 
 def answer_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return G.answer_claims(RunLogs(spark, folder).answers())
+    return G.answer_claims(RunLogs.open(spark, folder).answers())
 
 
 def evidence_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return G.evidence_pool(RunLogs(spark, folder).steps())
+    return G.evidence_pool(RunLogs.open(spark, folder).steps())
 
 
 def evidence_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    logs = RunLogs(spark, folder)
+    logs = RunLogs.open(spark, folder)
     return G.evidence_coverage(logs.runs, G.answer_claims(logs.answers()), G.evidence_pool(logs.steps()))
 
 
 def brief_openers(spark: SparkSession, folder: str) -> DataFrame:
-    logs = RunLogs(spark, folder)
+    logs = RunLogs.open(spark, folder)
     return G.brief_openers(logs.answers(), logs.records)
 
 
@@ -518,11 +544,11 @@ def draft_lint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graded_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return RunLogs(spark, folder).graded()
+    return RunLogs.open(spark, folder).graded()
 
 
 def grading_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return G.grading_summary(RunLogs(spark, folder).graded())
+    return G.grading_summary(RunLogs.open(spark, folder).graded())
 
 
 # ---- sources, sinks and end-to-end plans
@@ -562,7 +588,7 @@ def outcome_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_table_export(spark: SparkSession, folder: str) -> DataFrame:
     """The flat run table, also written as a headed CSV under the shared folder."""
-    table = materialize(G.run_table(RunLogs(spark, folder).graded()), "run-table")
+    table = materialize(G.run_table(RunLogs.open(spark, folder).graded()), "run-table")
     table.coalesce(1).write.mode("overwrite").option("header", True).csv(scratch_path(spark, "run-table-csv"))
     return table
 
