@@ -33,9 +33,9 @@ def test_query_matches_reference_sql(spark, data_dir, scale, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     want = _norm(con.execute(oracle_queries()[name]).df())
     got = _norm(getattr(jobs, name)(spark, folder).toPandas())[list(want.columns)]
-    keys = [c for c in ("organization_id", "run_date", "event_id") if c in want.columns]
-    want = want.sort_values(keys).reset_index(drop=True)
-    got = got.sort_values(keys).reset_index(drop=True)
+    keys = [c for c in want.columns if not pd.api.types.is_float_dtype(want[c])]
+    want = want.sort_values(keys, key=lambda s: s.astype(str)).reset_index(drop=True)
+    got = got.sort_values(keys, key=lambda s: s.astype(str)).reset_index(drop=True)
     assert len(got) == len(want)
     for c in want.columns:
         if pd.api.types.is_float_dtype(want[c]):
