@@ -17,6 +17,8 @@ from signalyard.llm.text import BY_KIND, column_bytes, text_blocks, windows, wor
 BUCKETS = 1 << 14
 #: Labelled documents that the target model learns from, at most, picked by hash.
 LABELLED = 20_000
+#: Occurrences that a bucket is taken to have in both models besides those counted, and n-grams that a long text counts as.
+PRIOR, EVIDENCE = 20.0, 100.0
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,14 +52,16 @@ def ngram_counts(texts: DataFrame) -> np.ndarray:
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """log(p_target / p_raw) per bucket, the target smoothed towards the raw text where it has seen little."""
-    p_raw = (raw + 1) / (raw.sum() + BUCKETS)
-    p_target = (target + BUCKETS * p_raw) / (target.sum() + BUCKETS)
-    return np.log(p_target / p_raw)
+    """log(p_target / p_raw) per bucket, drawn towards 0 where the target text is too short to tell."""
+    expected = target.sum() * raw / max(1, raw.sum())
+    return np.log((target + PRIOR) / (expected + PRIOR))
 
 
 def scored(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``docs`` with ``log_weight``, the log importance weight of the whole text; null and empty texts have 0."""
+    """``docs`` with ``log_weight``, the log importance weight of the whole text; null and empty texts have 0.
+
+    The n-grams of a text depend on each other, so a long text's sum is tempered to that of ``EVIDENCE`` independent ones.
+    """
 
     @F.arrow_udf("double")
     def weight(texts: pa.Array) -> pa.Array:
@@ -65,7 +69,8 @@ def scored(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         sums = [np.zeros(0)]
         for first, last in text_blocks(offsets):
             buckets, owner = _features(data, offsets[first:last + 1])
-            sums.append(np.bincount(owner, ratios[buckets], last - first))
+            n = np.bincount(owner, minlength=last - first)
+            sums.append(np.bincount(owner, ratios[buckets], last - first) * EVIDENCE / (EVIDENCE + n))
         return pa.array(np.concatenate(sums))
 
     return docs.withColumn("log_weight", weight(F.col("text").cast("binary")))
@@ -98,7 +103,7 @@ def _gumbel(*key: str) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def resample(docs: DataFrame, labels: DataFrame, doubt: float = 8.0) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, doubt: float = 5.0) -> DataFrame:
     """``docs`` with ``log_weight``, ``importance`` (with its noise) and ``chosen``, the quality verdict.
 
     Two generative models count hashed tokens and token pairs: one over all of ``docs``, one over documents labelled as good
