@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -18,17 +19,18 @@ from signalyard.llm.text import column_bytes, text_blocks
 #: Pieces packed by one task, and rounds of exchange after which open gaps are accepted.
 GROUP_PIECES, MAX_ROUNDS = 50_000, 6
 #: Words whose ids a Python worker keeps; beyond that it starts afresh, which costs time only.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 
 
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit numbers.
 
-    Holds for tokenizers that never join text across white space, so that a text's ids are
-    those of its words in turn.
+    Holds for tokenizers that lower-case, never join text across white space, and part letters and digits from the
+    stops after them: a text's ids are those of its words in turn, and ``Word,`` has the ids of ``word`` and of ``,``.
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -37,11 +39,22 @@ class WordIds(dict):
     def learn(self, words: set[bytes]) -> None:
         if len(self) > KEPT_WORDS:
             self.clear()
-        new = list(words.difference(self))
-        for first in range(0, len(new), 10_000):
-            part = new[first:first + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
+        parts = {word: self._parts(word) for word in words.difference(self)}
+        new = list({part for own in parts.values() for part in own}.difference(self))
+        for first in range(0, len(new), 2_000):
+            some = new[first:first + 2_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)):
+                self[part] = np.array(found.ids, "<u4").tobytes()
+        for word, own in parts.items():
+            self[word] = b"".join([self[part] for part in own])
+
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        if b"<|" in word:  # special tokens are found before letters are lower-cased
+            return (word,)
+        word = word.lower()
+        core = word.rstrip(b".,;:!?")
+        return (core, word[len(core):]) if len(core) < len(word) and core[-1:].isalnum() else (word,)
 
 
 COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
