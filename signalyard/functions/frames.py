@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 
 from signalyard.session import scratch_path
 
-# A config table (rulebook, run dates) is broadcast only below this many rows.
-BROADCAST_ROW_LIMIT = 10_000
-
 
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]],
                    payload: Sequence[str]) -> DataFrame:
@@ -49,7 +46,7 @@ def run_dates_frame(spark: SparkSession, run_dates: Sequence[dt.date], window_da
         T.StructField("window_end", T.TimestampType(), False),
     ])
     frame = spark.createDataFrame(rows, schema)
-    return F.broadcast(frame) if len(rows) <= BROADCAST_ROW_LIMIT else frame
+    return frame
 
 
 def window_bounds(run_dates: Sequence[dt.date], window_days: int) -> tuple[dt.datetime, dt.datetime]:
@@ -60,22 +57,6 @@ def window_bounds(run_dates: Sequence[dt.date], window_days: int) -> tuple[dt.da
     return lo, hi
 
 
-class TableTooLarge(ValueError):
-    """A configuration table meant to be small holds more rows than allowed."""
-
-
-def small_table(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hold a configuration table (rulebook) as a local, broadcastable table after checking its size.
-
-    Reads at most ``limit + 1`` rows in one job; a larger table is an error rather
-    than something broadcast blindly.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise TableTooLarge(f"configuration table has more than {limit} rows")
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 def in_window(ts: Column) -> Column:
     """True when ``ts`` lies in the run-date window columns of a joined run-dates frame."""
     return (ts >= F.col("window_start")) & (ts < F.col("window_end"))

@@ -12,13 +12,15 @@ TWO_THIRDS = 2 / 3
 def round_half_away(col: Column, digits: int = 0) -> Column:
     """Round half away from zero, judged on the stored binary value.
 
-    The value is scaled in double precision first and then rounded to a whole
-    number, so 0.285 (stored just below) rounds to 0.28, not 0.29.
+    Only the fraction is scaled, which keeps the bits that tell on which side of the half a value is stored:
+    2.025 and 0.285 are stored just below it and give 2.02 and 0.28.
     """
+    size = F.abs(col.cast("double"))
     if digits == 0:
-        return F.round(col.cast("double"), 0)
+        return F.signum(col.cast("double")) * F.round(size, 0)
     scale = float(10 ** digits)
-    return F.round(col.cast("double") * F.lit(scale), 0) / F.lit(scale)
+    whole = F.floor(size).cast("double")
+    return F.signum(col.cast("double")) * (whole * scale + F.floor((size - whole) * scale + 0.5)) / scale
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

@@ -76,7 +76,7 @@ def stage_outcomes(raw: DataFrame) -> DataFrame:
     optional ``Z``; any other form fails the job rather than being guessed.
     """
     t = F.trim(F.col("logged_at_utc"))
-    iso = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?$"
+    iso = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$"
     text = F.regexp_replace(F.regexp_replace(t, "T", " "), "Z$", "")
     logged = F.when(t.rlike(iso), F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss"))).otherwise(
         F.raise_error(F.concat(F.lit("unreadable outcome log time: "), F.coalesce(t, F.lit("null")))))

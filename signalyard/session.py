@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,15 +32,21 @@ def local_session(app: str = "signalyard", cores: str = "*", shuffle_partitions:
     )
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session has no folder that all its machines share."""
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    A session without one (a local test) gets a fresh private folder, which is
-    then registered as its checkpoint folder.
+    Without one, a local session gets a private folder, which becomes its checkpoint folder. On a cluster
+    that is an error, as other machines could not read what one of them writes there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="signalyard-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
