@@ -19,7 +19,7 @@ from signalyard.llm.text import column_bytes, text_blocks
 #: Pieces packed by one task, and rounds of exchange after which open gaps are accepted.
 GROUP_PIECES, MAX_ROUNDS = 50_000, 6
 #: Words whose ids a Python worker keeps; beyond that it starts afresh, which costs time only.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 900_000
 
 
 class WordIds(dict):
