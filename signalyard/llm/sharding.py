@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -42,8 +41,8 @@ def new_map(slots: int, shards: int) -> SlotMap:
 def rebalanced(old: SlotMap, slot_bytes: Sequence[int], slot_records: Sequence[int], shards: int | None = None) -> SlotMap:
     """The next version of ``old``, edited so that ``shards`` shards hold nearly equal bytes.
 
-    The heaviest slots stay where they are until their shard is nine tenths full. The rest, and
-    slots of shards that no longer exist, go one by one to the lightest shard. A slot of many records
+    Heaviest first, slots stay where they are until their shard is nine tenths full. The rest, and
+    slots of shards that no longer exist, go to the shard that is lightest then. A slot of many records
     that is heavier than an eighth of a shard is cut into parts, which spreads a key that many records share.
     """
     shards = shards or old.shards
@@ -54,19 +53,12 @@ def rebalanced(old: SlotMap, slot_bytes: Sequence[int], slot_records: Sequence[i
         parts = max(len(now), math.ceil(8 * size / mean) if size > mean / 8 and slot_records[slot] >= DIVISIBLE_RECORDS else 1)
         units += [(size / parts, slot, k, now[k] if parts == len(now) else shards) for k in range(parts)]
     units.sort(reverse=True)
-    loads, placed, loose = [0.0] * shards, {}, []
+    loads, placed = [0.0] * shards, {}
     for size, slot, k, shard in units:
-        if shard < shards and loads[shard] + size <= 0.9 * mean:
-            loads[shard] += size
-            placed[slot, k] = shard
-        else:
-            loose.append((size, slot, k))
-    lightest = [(load, shard) for shard, load in enumerate(loads)]
-    heapq.heapify(lightest)
-    for size, slot, k in loose:
-        load, shard = heapq.heappop(lightest)
+        if shard >= shards or loads[shard] + size > 0.9 * mean:
+            shard = loads.index(min(loads))
+        loads[shard] += size
         placed[slot, k] = shard
-        heapq.heappush(lightest, (load + size, shard))
     shard_of: list[list[int]] = [[] for _ in slot_bytes]
     for slot, k in sorted(placed):
         shard_of[slot].append(placed[slot, k])
