@@ -7,6 +7,7 @@ Catalyst can reuse the common exchanges.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +53,12 @@ class ScoreBuild:
         time of every stored table, so a changed input gets a fresh build while jobs
         over one data snapshot reuse the tables written once (staging, flags, scores).
         """
-        key = (spark.sparkContext.applicationId, folder.rstrip("/"), config, _fingerprint(spark, folder))
+        snapshot = _fingerprint(spark, folder)
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), config, snapshot)
         build = _OPEN_BUILDS.get(key)
         if build is None:
             build = cls(Tables(spark, folder), config)
+            build.snapshot = hashlib.sha256(repr((config, snapshot)).encode()).hexdigest()[:16]
             _OPEN_BUILDS[key] = build
         return build
 

@@ -1,8 +1,8 @@
 """Runnable jobs: one function per query, each taking a Spark session and a data folder.
 
 Every function reads the stored tables under ``folder`` (``<folder>/<table>.parquet``),
-builds its result lazily and returns a DataFrame; writing jobs return their report
-and write under the session's shared checkpoint folder.
+and returns a DataFrame. Jobs that publish a table write its next version under the lasting
+folder of ``published_root`` and return what they published, or their report.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from signalyard.operators import quality as Q
 from signalyard.operators import reports as R
 from signalyard.plans import brief, refresh
 from signalyard.plans.build import ScoreBuild
-from signalyard.session import scratch_path
+from signalyard.session import published_root, scratch_path
 from signalyard.sources import ingest, outcome_log
+from signalyard.sources.marts import is_published, new_version, publish, read_published
 from signalyard.streaming import clean_events as stream_clean
 from signalyard.streaming import outcomes as stream_outcomes
 
@@ -33,6 +34,10 @@ def _build(spark: SparkSession, folder: str) -> ScoreBuild:
     return ScoreBuild.open(spark, folder, DEFAULT_CONFIG)
 
 
+def _publish(spark: SparkSession, folder: str, mart: str, df: DataFrame, by_date: bool = False) -> DataFrame:
+    return publish(df, f"{published_root(spark, folder)}/marts/{mart}", by_date)
+
+
 # ---- staging and cleaning
 
 def staged_organizations(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +86,8 @@ def flagged_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean product event log."""
-    return _build(spark, folder).clean_events
+    """The clean product event log, published."""
+    return _publish(spark, folder, "clean_events", _build(spark, folder).clean_events)
 
 
 def user_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,11 +110,13 @@ def scored_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_intent_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, folder).user_scores
+    """Every scored user and run date, published by run date."""
+    return _publish(spark, folder, "user_intent_scores", _build(spark, folder).user_scores, by_date=True)
 
 
 def org_intent_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, folder).org_scores
+    """Every scored organization and run date with its box, published by run date."""
+    return _publish(spark, folder, "org_intent_scores", _build(spark, folder).org_scores, by_date=True)
 
 
 def signal_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,32 +124,44 @@ def signal_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, folder).signal_reasons
+    """Signals of each scored organization with their points and reasons, published by run date."""
+    return _publish(spark, folder, "signal_reasons", _build(spark, folder).signal_reasons, by_date=True)
 
 
 def org_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, folder).org_outcomes
+    """Scored organizations with their latest call outcome, published by run date."""
+    return _publish(spark, folder, "org_outcomes", _build(spark, folder).org_outcomes, by_date=True)
 
 
 # ---- activation
 
 def crm_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The account fields for the CRM, published whole."""
     b = _build(spark, folder)
-    return A.crm_accounts(b.org_scores, b.signal_reasons, b.config)
+    return _publish(spark, folder, "crm_accounts", A.crm_accounts(b.org_scores, b.signal_reasons, b.config))
 
 
 def product_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The user fields for product analytics, published whole."""
     b = _build(spark, folder)
-    return A.product_users(b.user_scores, b.org_scores)
+    return _publish(spark, folder, "product_users", A.product_users(b.user_scores, b.org_scores))
 
 
 def user_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.assign_cohorts(product_users(spark, folder))
+    b = _build(spark, folder)
+    return A.assign_cohorts(A.product_users(b.user_scores, b.org_scores))
 
 
 def new_account_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """A call task per new PQA. The published tasks are upserted by key, so a rerun makes no second task."""
     b = _build(spark, folder)
-    return A.new_account_tasks(b.org_scores, b.signal_reasons, b.config)
+    tasks = materialize(A.new_account_tasks(b.org_scores, b.signal_reasons, b.config), "account-tasks")
+    path = f"{published_root(spark, folder)}/marts/new_account_tasks"
+    known = tasks
+    if is_published(spark, path):
+        known = tasks.unionByName(read_published(spark, path, tasks.schema).join(tasks, "task_key", "left_anti"))
+    publish(known, path)
+    return tasks
 
 
 # ---- metrics
@@ -436,7 +455,9 @@ def quality_checks(b: ScoreBuild) -> dict:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.quality_report(quality_checks(_build(spark, folder)))
+    """Every check with its failures and status, published beside the marts."""
+    report = Q.quality_report(quality_checks(_build(spark, folder)))
+    return publish(report, f"{published_root(spark, folder)}/quality_report")
 
 
 # ---- run-log grading
@@ -555,53 +576,57 @@ def grading_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Text copies of the seven raw tables, written under the shared folder; rows loaded per table."""
-    return ingest.raw_ingest(spark, folder, scratch_path(spark, "raw-ingest"))
+    return ingest.raw_ingest(spark, folder, published_root(spark, folder))
 
 
 def outcome_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome log loaded as text after its header and row-count checks."""
     return ingest.load_outcome_log(spark, f"{folder.rstrip('/')}/pqa_outcomes.parquet",
-                                   scratch_path(spark, "outcome-log"))
+                                   published_root(spark, folder))
 
 
 def rulebook_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated, typed rulebook."""
-    return ingest.validate_rulebook(_build(spark, folder).tables.signal_weights)
+    """The validated, typed rulebook, published."""
+    return _publish(spark, folder, "signal_weights", ingest.validate_rulebook(_build(spark, folder).tables.signal_weights))
 
 
 def mart_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the five marts partitioned by run date and count them back."""
-    return refresh.mart_export(_build(spark, folder), scratch_path(spark, "marts"))
+    return refresh.mart_export(_build(spark, folder), f"{published_root(spark, folder)}/marts")
 
 
 def outcome_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests built from the stored log rows, judged; accepted ones appended to a copy of the log."""
+    """Requests built from the stored log rows, judged; accepted ones appended to the log of new outcomes."""
     b = _build(spark, folder)
     requests = b.tables.pqa_outcomes.select(F.col("outcome_id").alias("request_id"), "organization_id", "outcome",
                                             "note", "is_test")
     verdicts = outcome_log.review_requests(requests, b.org_scores, b.config)
-    root = scratch_path(spark, "outcome-append")
+    root = published_root(spark, folder)
     kept = materialize(verdicts, "outcome-verdicts")
-    outcome_log.append_accepted(kept, f"{root}/outcome_log", f"{root}/rejected")
+    outcome_log.append_accepted(kept, f"{root}/new_outcomes", f"{root}/rejected_outcomes")
     return kept.select("request_id", "organization_id", "accepted", "reason", "run_date", "note_clean")
 
 
 def run_table_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat run table, also written as a headed CSV under the shared folder."""
+    """The flat run table, also published as headed CSV files."""
     table = materialize(G.run_table(RunLogs.open(spark, folder).graded()), "run-table")
-    table.coalesce(1).write.mode("overwrite").option("header", True).csv(scratch_path(spark, "run-table-csv"))
+    table.write.option("header", True).csv(new_version(spark, f"{published_root(spark, folder)}/run_table"))
     return table
 
 
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The end-to-end weekly refresh; returns the organization scores it published (or held back)."""
-    scores, _, _ = refresh.weekly_refresh(spark, folder, scratch_path(spark, "weekly-refresh"))
+    scores, _, _ = refresh.weekly_refresh(spark, folder, published_root(spark, folder))
     return scores
 
 
 def score_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the default run dates in one resumable job; per-date counts read from the written marts."""
-    return refresh.score_backfill(spark, folder, scratch_path(spark, "backfill"), list(DEFAULT_CONFIG.run_dates))
+    """Backfill the default run dates; per-date counts read from the written marts.
+
+    A rerun over the same stored tables and settings resumes; changed ones start anew.
+    """
+    root = f"{published_root(spark, folder)}/backfill/{_build(spark, folder).snapshot}"
+    return refresh.score_backfill(spark, folder, root, list(DEFAULT_CONFIG.run_dates))
 
 
 def guarded_brief(spark: SparkSession, folder: str) -> DataFrame:
@@ -629,6 +654,10 @@ def clean_events_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_outcomes_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest real outcome per organization and run date, maintained from the log read as a stream."""
+    """The latest real outcome per organization and run date, maintained from the log read as a stream.
+
+    A rerun over the same stored tables resumes the stream; changed ones start it anew.
+    """
+    root = f"{published_root(spark, folder)}/latest_outcomes/{_build(spark, folder).snapshot}"
     return stream_outcomes.run_latest_outcomes_stream(spark, f"{folder.rstrip('/')}/pqa_outcomes.parquet*",
-                                                      scratch_path(spark, "latest-outcomes"))
+                                                      root)

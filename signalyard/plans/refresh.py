@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalyard.config import DEFAULT_CONFIG, ScoringConfig
-from signalyard.functions.frames import materialize
 from signalyard.operators import activation as A
 from signalyard.operators import quality as Q
 from signalyard.plans.build import ScoreBuild
 from signalyard.sources import ingest
-from signalyard.sources.marts import publish_marts
+from signalyard.sources.marts import publish, publish_marts, read_published
 
 REFRESH_COLUMNS = ["organization_id", "run_date", "plan_type", "n_users", "pipelines_run", "usage_score",
                    "buying_score", "intent_score", "usage_pct_rank", "buying_pct_rank", "quadrant", "is_pqa",
@@ -58,9 +57,8 @@ def weekly_refresh(spark: SparkSession, folder: str, out_root: str, config: Scor
     ingest.validate_rulebook(ScoreBuild.open(spark, folder, config).weights)
     build = ScoreBuild.open(spark, folder, config)
     report = Q.quality_report(jobs.quality_checks(build))
-    report = materialize(report, "quality-report")
+    report = publish(report, f"{out_root.rstrip('/')}/quality_report")
     errors = report.where(F.col("status") == "error").count()
-    report.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/quality_report")
     published = not (errors and block_on_error)
     if published:
         marts = serving_marts(build)
@@ -99,9 +97,8 @@ def score_backfill(spark: SparkSession, folder: str, root: str, run_dates: Seque
         spark.createDataFrame([(d,) for d in pending], T.StructType([T.StructField("run_date", T.DateType())])) \
             .write.mode("append").parquet(f"{root.rstrip('/')}/_finished")
     dates = F.col("run_date").isin(*wanted)
-    org = spark.read.parquet(f"{root.rstrip('/')}/org_intent_scores").where(dates)
-    users = spark.read.parquet(f"{root.rstrip('/')}/user_intent_scores").where(dates)
-    reasons = spark.read.parquet(f"{root.rstrip('/')}/signal_reasons").where(dates)
+    org, users, reasons = (read_published(spark, f"{root.rstrip('/')}/{name}", by_date=True).where(dates)
+                           for name in ("org_intent_scores", "user_intent_scores", "signal_reasons"))
     o = org.groupBy("run_date").agg(F.count(F.lit(1)).cast("long").alias("eligible_orgs"),
                                     F.count_if("is_pqa").cast("long").alias("pqa_orgs"))
     u = users.groupBy("run_date").agg(F.count_if("is_contact").cast("long").alias("contacts"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -52,6 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def published_root(spark: SparkSession, folder: str) -> str:
+    """The lasting folder for what is published from the tables of ``folder``, the same in every session of a cluster."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/signalyard-published/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/signalyard/{name}-{uuid.uuid4().hex[:12]}"

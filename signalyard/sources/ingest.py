@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalyard.schemas import OUTCOME_LOG_COLUMNS, RAW_TABLES, TABLE_SCHEMAS
+from signalyard.sources.marts import publish
 from signalyard.sources.tables import read_table
 
 
@@ -32,8 +33,7 @@ def raw_ingest(spark: SparkSession, folder: str, out_dir: str, tables: Sequence[
     parts = []
     for name in tables:
         target = f"{out_dir.rstrip('/')}/raw/{name}"
-        as_text(read_table(spark, folder, name)).write.mode("overwrite").parquet(target)
-        parts.append(spark.read.parquet(target).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        parts.append(publish(as_text(read_table(spark, folder, name)), target).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
     out = parts[0]
     for p in parts[1:]:
@@ -70,8 +70,7 @@ def load_outcome_log(spark: SparkSession, path: str, out_dir: str, fmt: str = "p
             if list(log.columns) != list(OUTCOME_LOG_COLUMNS):
                 raise IngestError(f"outcome log header {log.columns} is not {list(OUTCOME_LOG_COLUMNS)}")
         log = as_text(log)
-    log.write.mode("overwrite").parquet(target)
-    loaded = spark.read.parquet(target)
+    loaded = publish(log, target)
     stored, written = log.count(), loaded.count()
     if stored != written:
         raise IngestError(f"outcome log has {stored} rows but {written} were loaded")

@@ -1,61 +1,86 @@
-"""Publishing marts as Parquet partitioned by run date, replacing only the dates published."""
+"""Published tables: each publication is a new version, and readers take the latest complete one.
+
+No publication changes or deletes the files of another. So a stopped write leaves no half table, readers keep what they
+have open, and a rerun replaces what came before it. A version is complete once Spark has left its ``_SUCCESS`` file.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+REPORT_SCHEMA = "mart string, run_date date, row_count bigint"
 
 
 class PublishError(RuntimeError):
-    """A mart read back with other counts than were written."""
+    """A mart read back with other counts than were written, or nothing was published yet."""
+
+
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The names under ``path`` that start with ``prefix``; none if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [name for name in names if name.startswith(prefix)]
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name.split("=")[1]) for name in _children(spark, path, "version="))
+
+
+def _complete(spark: SparkSession, path: str) -> list[int]:
+    return [v for v in _versions(spark, path) if _children(spark, f"{path}/version={v}", "_SUCCESS")]
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of the table at ``path``."""
+    return f"{path}/version={max(_versions(spark, path), default=0) + 1}"
 
 
-def write_mart(df: DataFrame, path: str, partitioned: bool = True) -> None:
-    """Write a mart; with run-date partitions only the dates present are replaced (dynamic overwrite).
+def publish(df: DataFrame, path: str, by_date: bool = False) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and return it as read from there.
 
-    Each run date lands in its own folder in one commit, so a rerun after a stop
-    replaces whole partitions and never leaves a doubled one.
+    With ``by_date`` the version is partitioned by run date, and replaces only the run dates that it holds.
     """
-    writer = df.write.mode("overwrite")
-    if partitioned:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
-    writer.parquet(path)
+    target = new_version(df.sparkSession, path)
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy("run_date") if by_date else writer).parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
-def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def is_published(spark: SparkSession, path: str) -> bool:
+    return bool(_complete(spark, path))
 
 
-def counts_by_date(df: DataFrame, partitioned: bool) -> DataFrame:
-    if partitioned:
-        return df.groupBy("run_date").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-    return df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-        F.lit(None).cast("date").alias("run_date"), "row_count")
+def read_published(spark: SparkSession, path: str, schema: T.StructType | None = None, by_date: bool = False) -> DataFrame:
+    """The latest complete version of the table at ``path``; with ``by_date``, the latest of each run date."""
+    versions = _complete(spark, path)
+    if not versions:
+        raise PublishError(f"nothing is published at {path}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    if not by_date:
+        return reader.parquet(f"{path}/version={versions[-1]}")
+    latest = {date: v for v in versions for date in _children(spark, f"{path}/version={v}", "run_date=")}
+    if not latest:
+        return reader.parquet(f"{path}/version={versions[-1]}")
+    return reader.option("basePath", path).parquet(*[f"{path}/version={v}/{date}" for date, v in latest.items()]).drop("version")
 
 
 def publish_marts(spark: SparkSession, marts: Mapping[str, tuple[DataFrame, bool]], root: str) -> DataFrame:
-    """Write each mart under ``root/<name>``, read it back and fail on a count mismatch.
+    """Publish each mart under ``root/<name>``, read it back and fail on a count mismatch.
 
-    Returns (mart, run_date, row_count) for the dates just published, counted from the
-    published files.
+    Returns (mart, run_date, row_count) for what was just published, counted from the published files.
     """
-    reports = []
-    for name, (df, partitioned) in marts.items():
-        path = f"{root.rstrip('/')}/{name}"
-        expected = counts_by_date(df, partitioned).collect()
-        write_mart(df, path, partitioned)
-        back = read_mart(spark, path)
-        if partitioned:
-            dates = [r["run_date"] for r in expected]
-            back = back.where(F.col("run_date").isin(*dates)) if dates else back.limit(0)
-        got = {r["run_date"]: r["row_count"] for r in counts_by_date(back, partitioned).collect()}
-        want = {r["run_date"]: r["row_count"] for r in expected}
-        if got != want:
-            raise PublishError(f"mart {name}: wrote {want} but read back {got}")
-        reports.append(counts_by_date(back, partitioned).select(F.lit(name).alias("mart"), "run_date", "row_count"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    report = []
+    for name, (df, by_date) in marts.items():
+        written = Observation()
+        back = publish(df.observe(written, F.count(F.lit(1)).alias("rows")), f"{root.rstrip('/')}/{name}", by_date)
+        counts = back.groupBy(*["run_date"] if by_date else []).count().collect()
+        found = sum(r["count"] for r in counts)
+        if found != written.get["rows"]:
+            raise PublishError(f"mart {name}: wrote {written.get['rows']} rows but read back {found}")
+        report += [(name, r["run_date"] if by_date else None, r["count"]) for r in counts]
+    return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from signalyard.operators import cleaning as C
 from signalyard.operators import scoring as B
 from signalyard.schemas import TABLE_SCHEMAS
+from signalyard.sources.marts import publish as publish_table
+from signalyard.sources.marts import read_published
 
 
 def latest_outcomes_query(log_stream: DataFrame) -> DataFrame:
@@ -27,10 +29,10 @@ def run_latest_outcomes_stream(spark: SparkSession, log_path: str, root: str, fi
     out = f"{root}/latest_outcomes"
 
     def publish(batch: DataFrame, _: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        publish_table(batch, out)
 
     query = (latest_outcomes_query(stream).writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out).select("organization_id", "run_date", "outcome", "outcome_logged_at_utc",
+    return read_published(spark, out).select("organization_id", "run_date", "outcome", "outcome_logged_at_utc",
                                           "n_times_logged")
