@@ -1,131 +1,100 @@
-"""Finds benchmark passages in documents: an embedding for edit distance, bit-sampling hashes, exact verification."""
+"""Finds benchmark passages in documents: runs of words that the allowed edits must leave whole, then exact verification."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.text import BY_SPACE, column_bytes, text_blocks, word_hashes
+from signalyard.llm.text import BY_SPACE, column_bytes, text_blocks, windows, word_hashes
 
 #: A passage counts as found with at most this share of its words inserted, deleted or replaced.
 EDIT_SHARE = 0.1
 #: Passages of fewer words turn up by chance and are not searched.
 LEAST_WORDS = 5
-#: Symbols sampled for one hash, the aimed-at chance to find a passage at the most edits allowed, and items in one block.
-SAMPLED, RECALL, BLOCK_ITEMS = 6, 0.95, 20_000
-#: Bits of the table that tells which partial hashes belong to a benchmark item.
-FILTER_BITS = 18
-
-
-def edit_distance_within(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int] | None:
-    """The least edits between ``item`` and a beginning of ``text``, and that beginning's length; None if over ``most``."""
-    n = len(item)
-    if np.array_equal(item, text[:n]):
-        return 0, n
-    row = np.arange(len(text) + 1)
-    steps = np.arange(len(text) + 1)
-    for i, symbol in enumerate(item, 1):
-        new = np.concatenate([[i], np.minimum(row[1:] + 1, row[:-1] + (text != symbol))])
-        row = np.minimum.accumulate(new - steps) + steps
-    end = int(row.argmin())
-    return (int(row[end]), end) if row[end] <= most else None
+#: Items in one block.
+BLOCK_ITEMS = 20_000
+#: Bits of the table that tells which runs of words belong to a benchmark item.
+FILTER_BITS = 20
 
 
-@dataclass(frozen=True)
-class Walk:
-    """One random walk over windows of a length class, and the steps whose symbols make its hash.
+def _edits(item: np.ndarray, text: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """For each end in ``text``, the least edits between ``item`` and words up to there; ``row`` has the cost of each beginning."""
+    steps = np.arange(len(text) + 1)
+    for symbol in item:
+        new = np.concatenate([[row[0] + 1], np.minimum(row[1:] + 1, row[:-1] + (text != symbol))])
+        row = np.minimum.accumulate(new - steps) + steps
+    return row
 
-    At each step the walk notes the word it stands on and then moves on or not, by a random bit for the step
-    and the word. Two windows a few edits apart fall into step again after each edit, so their notes differ in few
-    places: edit distance becomes Hamming distance. A walk of as many steps as a window has words never leaves it.
-    """
 
-    multipliers: np.ndarray
-    sampled: np.ndarray
-
-    def moves(self, step: int, words: np.ndarray) -> np.ndarray:
-        return ((words * self.multipliers[step]) >> np.uint64(63)).astype(np.int64)
-
-    def keys(self, words: np.ndarray, starts: np.ndarray, filters: Sequence[np.ndarray] | None = None) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """The windows left, their hashes after each sampled step, and the last hashes. With ``filters``, windows whose hash so far is no item's drop out."""
-        at, key, partial, k = starts.copy(), np.zeros(len(starts), np.uint64), [], 0
-        for step in range(int(self.sampled[-1]) + 1):
-            now = words[at]
-            while k < len(self.sampled) and self.sampled[k] == step:
-                key = (key ^ now) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(29)
-                if filters is None:
-                    partial.append(key)
-                else:
-                    kept = np.flatnonzero(filters[k][key >> np.uint64(64 - FILTER_BITS)])
-                    at, key, starts, now = at[kept], key[kept], starts[kept], now[kept]
-                k += 1
-            at = at + self.moves(step, now)
-        return starts, partial, key
+def closest_place(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int] | None:
+    """The least edits between ``item`` and any part of ``text``, that part's first word and length; None if over ``most``."""
+    if np.count_nonzero(np.isin(item, text)) < len(item) - most:
+        return None
+    by_start = _edits(item[::-1], text[::-1], np.zeros(len(text) + 1, np.int64))[::-1]
+    start = int(by_start.argmin())
+    if by_start[start] > most:
+        return None
+    return int(by_start[start]), start, int(_edits(item, text[start:], np.arange(len(text) - start + 1)).argmin())
 
 
-def walks_needed(words: int, share: float = EDIT_SHARE, recall: float = RECALL) -> int:
-    """Walks that find a passage with the most edits allowed with probability ``recall``.
+class PassageIndex:
+    """Runs of ``LEAST_WORDS`` words from a block of benchmark items.
 
-    Each edit is taken to disturb about three steps of a walk before it falls into step again.
+    An item that allows k edits gives k + 1 runs without common words. Each edit spoils one run at most, so every passage
+    within the allowed edits holds at least one of them unchanged.
     """
-    same = max(0.05, 1 - 3 * math.floor(share * words) / words) ** min(SAMPLED, words)
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - same))) if same < 1 else 1
-
 
-class PassageIndex:
-    """The hashes of a block of benchmark items under every walk of their length class."""
-
-    def __init__(self, items: Sequence[tuple[int, str]], seed: int = 11):
+    def __init__(self, items: Sequence[tuple[int, str]]):
         texts = pa.array([text for _, text in items], pa.string())
         words, starts = word_hashes(*column_bytes(texts), BY_SPACE)
         self.items = [(item, words[a:b]) for (item, _), a, b in zip(items, starts, starts[1:]) if b - a >= LEAST_WORDS]
-        classes: dict[int, list[int]] = {}
+        runs = []
         for n, (_, own) in enumerate(self.items):
-            classes.setdefault(max(LEAST_WORDS, 1 << (len(own).bit_length() - 1)), []).append(n)
-        rng, self.walks = np.random.default_rng(seed), []
-        for size, members in sorted(classes.items()):
-            joined = np.concatenate([self.items[n][1] for n in members])
-            begins = np.cumsum([0] + [len(self.items[n][1]) for n in members[:-1]])
-            for _ in range(walks_needed(size)):
-                walk = Walk(rng.integers(1, 2**63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1),
-                            np.sort(rng.choice(size, min(SAMPLED, size), replace=False)))
-                _, partial, last = walk.keys(joined, begins)
-                filters = []
-                for keys in partial:
-                    filters.append(np.zeros(1 << FILTER_BITS, bool))
-                    filters[-1][keys >> np.uint64(64 - FILTER_BITS)] = True
-                order = np.argsort(last, kind="stable")
-                self.walks.append((size, walk, filters, last[order], np.array(members)[order]))
+            pieces = math.floor(EDIT_SHARE * len(own)) + 1
+            hashes = windows(own, LEAST_WORDS)
+            runs += [(hashes[at], n, at) for at in range(0, pieces * (len(own) // pieces), len(own) // pieces)]
+        keys = np.array([key for key, _, _ in runs], np.uint64)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.places = keys[order], np.array([place for _, *place in runs], np.int64).reshape(-1, 2)[order]
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[keys >> np.uint64(64 - FILTER_BITS)] = True
 
     def search(self, words: np.ndarray, ends: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
         """For texts given by the offsets ``ends`` of their words: (text, item) to its best (edits, first word, words)."""
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
-        tried = set()
-        owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-        left = ends[1:][owner] - np.arange(ends[0], ends[-1]) if len(owner) else owner
-        for size, walk, filters, keys, members in self.walks:
-            starts, _, key = walk.keys(words, np.flatnonzero(left >= size), filters)
-            low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
-            for hit in np.flatnonzero(low < high).tolist():
-                start = int(starts[hit])
-                for n in members[low[hit]:high[hit]].tolist():
-                    if (start, n) in tried:
-                        continue
-                    tried.add((start, n))
-                    item, own = self.items[n]
-                    most = math.floor(EDIT_SHARE * len(own))
-                    match = edit_distance_within(own, words[start:min(start + len(own) + most, start + int(left[start]))], most)
-                    if match:
-                        text = int(owner[start])
-                        best = (match[0], start - int(ends[text]), match[1])
-                        found[text, item] = min(best, found.get((text, item), best))
+        hashes = windows(words, LEAST_WORDS)
+        at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
+        low, high = np.searchsorted(self.keys, hashes[at], "left"), np.searchsorted(self.keys, hashes[at], "right")
+        hit = low < high
+        at, low, high = at[hit], low[hit], high[hit]
+        owner = np.searchsorted(ends, at, "right") - 1
+        edited = {}
+        for here, text, a, b in zip(at.tolist(), owner.tolist(), low.tolist(), high.tolist()):
+            first, last = int(ends[text]), int(ends[text + 1])
+            for n, offset in self.places[a:b].tolist():
+                item, own = self.items[n]
+                start = here - offset
+                if start >= first and start + len(own) <= last and np.array_equal(own, words[start:start + len(own)]):
+                    best = (0, start - first, len(own))
+                    found[text, item] = min(best, found.get((text, item), best))
+                else:
+                    edited[text, n, start] = None
+        for text, n, start in edited:
+            item, own = self.items[n]
+            most = math.floor(EDIT_SHARE * len(own))
+            if not most or found.get((text, item), (2,))[0] < 2:
+                continue
+            first, last = int(ends[text]), int(ends[text + 1])
+            begin = max(first, start - most)
+            match = closest_place(own, words[begin:min(last, start + len(own) + most)], most)
+            if match:
+                best = (match[0], begin - first + match[1], match[2])
+                found[text, item] = min(best, found.get((text, item), best))
         return found
 
 
@@ -142,9 +111,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document row and benchmark item found in it: doc_id, item_id, edits, first_word, n_words.
 
     Words are compared without regard to ASCII case. ``edits`` is the exact word edit distance of the best place;
-    up to ``EDIT_SHARE`` of the item's words are allowed. Unedited passages are always found; edited ones with a probability of
-    about ``RECALL`` or more. Items of under ``LEAST_WORDS`` words and null or empty texts match nothing. The benchmark
-    is read in blocks of bounded size, and every block is held against all documents.
+    up to ``EDIT_SHARE`` of the item's words are allowed, and every such passage is found. Items of under ``LEAST_WORDS`` words and
+    null or empty texts match nothing. The benchmark is read in blocks of bounded size, and every block is held against all
+    documents.
     """
     schema = "doc_id long, item_id long, edits int, first_word long, n_words int"
     out = None
