@@ -46,13 +46,16 @@ class PassageIndex:
     """Runs of ``LEAST_WORDS`` words from a block of benchmark items.
 
     An item that allows k edits gives k + 1 runs without common words. Each edit spoils one run at most, so every passage
-    within the allowed edits holds at least one of them unchanged.
+    within the allowed edits holds at least one of them unchanged. Texts that share an id are one item, named by the place of the
+    first in ``ids``; each text without an id is an item of its own.
     """
 
-    def __init__(self, items: Sequence[tuple[int, str]]):
+    def __init__(self, items: Sequence[tuple[int | None, str]]):
+        self.ids, first = [item for item, _ in items], {}
+        names = [n if item is None else first.setdefault(item, n) for n, item in enumerate(self.ids)]
         texts = pa.array([text for _, text in items], pa.string())
         words, starts = word_hashes(*column_bytes(texts), BY_SPACE)
-        self.items = [(item, words[a:b]) for (item, _), a, b in zip(items, starts, starts[1:]) if b - a >= LEAST_WORDS]
+        self.items = [(name, words[a:b]) for name, a, b in zip(names, starts, starts[1:]) if b - a >= LEAST_WORDS]
         runs = []
         for n, (_, own) in enumerate(self.items):
             pieces = math.floor(EDIT_SHARE * len(own)) + 1
@@ -99,8 +102,8 @@ class PassageIndex:
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[PassageIndex]:
-    """The benchmark in indexes of bounded size. Repeated items count once; items without an id or a text are left out."""
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
+    """The benchmark in indexes of bounded size. Repeated items count once; items without a text are left out."""
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     blocks = max(1, math.ceil(items.count() / BLOCK_ITEMS))
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -113,7 +116,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are compared without regard to ASCII case. ``edits`` is the exact word edit distance of the best place;
     up to ``EDIT_SHARE`` of the item's words are allowed, and every such passage is found. Items of under ``LEAST_WORDS`` words and
     null or empty texts match nothing. The benchmark is read in blocks of bounded size, and every block is held against all
-    documents.
+    documents. A text without an id is searched too and gives rows with a null ``item_id``.
     """
     schema = "doc_id long, item_id long, edits int, first_word long, n_words int"
     out = None
@@ -148,15 +151,16 @@ def _searcher(index: PassageIndex):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column(1))
-            rows, docs = [], []
+            items, rows, docs = [], [], []
             for first, last in text_blocks(offsets, 1 << 20):
                 words, ends = word_hashes(data, offsets[first:last + 1])
                 for (text, item), match in index.search(words, ends).items():
                     docs.append(first + text)
-                    rows.append((item, *match))
-            table = np.array(rows, np.int64).reshape(-1, 4)
+                    items.append(index.ids[item])
+                    rows.append(match)
+            table = np.array(rows, np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(docs, pa.int64())), pa.array(table[:, 0]), pa.array(table[:, 1].astype(np.int32)),
-                 pa.array(table[:, 2]), pa.array(table[:, 3].astype(np.int32))], ["doc_id", "item_id", "edits", "first_word", "n_words"])
+                [batch.column(0).take(pa.array(docs, pa.int64())), pa.array(items, pa.int64()), pa.array(table[:, 0].astype(np.int32)),
+                 pa.array(table[:, 1]), pa.array(table[:, 2].astype(np.int32))], ["doc_id", "item_id", "edits", "first_word", "n_words"])
 
     return search
