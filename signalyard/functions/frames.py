@@ -18,18 +18,14 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str
 
     Implemented as ``min`` over a struct, so copies collapse in the map-side partial
     aggregate before any shuffle and a key with very many copies never lands whole in
-    one task. Remaining ties are broken by the payload columns in order.
+    one task. Remaining ties are broken by the other payload columns in order, nulls last.
     """
-    sort_fields = []
-    for i, (name, nulls_last) in enumerate(order):
-        flag = F.col(name).isNull() if nulls_last else F.col(name).isNotNull()
-        sort_fields += [flag.alias(f"_o{i}n"), F.col(name).alias(f"_o{i}v")]
-    tail = [F.col(c).isNull().alias(f"_p{i}n") for i, c in enumerate(payload)]
-    packed = F.struct(*sort_fields, *[x for i, c in enumerate(payload)
-                                      for x in (tail[i], F.col(c).alias(f"_p{i}v"))])
+    sorts = dict(order)
+    sorts |= {c: True for c in payload if c not in sorts and c not in keys}
+    packed = F.struct(*[x for name, nulls_last in sorts.items() for x in (
+        (F.col(name).isNull() if nulls_last else F.col(name).isNotNull()).alias(f"_null_{name}"), name)])
     best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best._p{i}v").alias(c) for i, c in enumerate(payload)
-                                if c not in keys])
+    return best.select(*keys, *[F.col(f"_best.{c}") for c in payload if c not in keys])
 
 
 def run_dates_frame(spark: SparkSession, run_dates: Sequence[dt.date], window_days: int) -> DataFrame:

@@ -10,17 +10,26 @@ TWO_THIRDS = 2 / 3
 
 
 def round_half_away(col: Column, digits: int = 0) -> Column:
-    """Round half away from zero, judged on the stored binary value.
+    """Round half away from zero, judged on the stored binary value (up to 3 digits, sizes below 2**23).
 
-    Only the fraction is scaled, which keeps the bits that tell on which side of the half a value is stored:
-    2.025 and 0.285 are stored just below it and give 2.02 and 0.28.
+    1.825 and 0.075 are stored just below the half and give 1.82 and 0.07. Multiplying a whole double would round that
+    difference away, so its leading and trailing bits are scaled apart: both products and their comparison are exact.
     """
-    size = F.abs(col.cast("double"))
+    value = col.cast("double")
+    size = F.abs(value)
     if digits == 0:
-        return F.signum(col.cast("double")) * F.round(size, 0)
+        return F.signum(value) * F.round(size, 0)
     scale = float(10 ** digits)
-    whole = F.floor(size).cast("double")
-    return F.signum(col.cast("double")) * (whole * scale + F.floor((size - whole) * scale + 0.5)) / scale
+    leading = F.floor(size * 2.0 ** 20).cast("double") / 2.0 ** 20
+    whole = F.floor(leading * scale).cast("double")
+    up = (size - leading) * scale >= 0.5 - (leading * scale - whole)
+    return F.signum(value) * (whole + up.cast("double")) / scale
+
+
+def round_quotient(num: Column, den: Column, digits: int) -> Column:
+    """num / den of whole numbers (not negative, den above 0), rounded half up on the exact quotient: 23 / 20 gives 1.2."""
+    scale = 10 ** digits
+    return F.floor(F.try_divide((2 * scale * num + den).cast("decimal(38,0)"), 2 * den)).cast("double") / scale
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG, ScoringConfig
 from signalyard.functions.frames import first_by_order
-from signalyard.operators.ranking import row_number_exact
+from signalyard.operators.ranking import null_safe_join
 
 ORG_COLUMNS = ["organization_id", "organization_name", "country", "plan_type", "created_at", "is_active"]
 USER_COLUMNS = ["user_id", "organization_id", "country", "device_type", "source", "created_at"]
@@ -93,19 +93,32 @@ def stage_outcomes(raw: DataFrame) -> DataFrame:
     )
 
 
-def flag_events(staged: DataFrame, users: DataFrame, config: ScoringConfig = DEFAULT_CONFIG,
-                bounds_from: DataFrame | None = None) -> DataFrame:
+def number_events(staged: DataFrame) -> DataFrame:
+    """Number each user's events of one name by time, then id: ``user_event_occurrence``, from 1.
+
+    Events are numbered inside each UTC day, and the earlier days' events are added from a table with one row per user,
+    event name and day. So the events of a bot user, however many, are spread over as many groups as they have days.
+    """
+    keys = ["user_id", "event_name", "_day"]
+    days = staged.withColumn("_day", F.floor(F.unix_micros("event_timestamp") / 86_400_000_000))
+    earlier = Window.partitionBy("user_id", "event_name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.groupBy(*keys).agg(F.count("*").alias("_events")).select(
+        *keys, F.coalesce(F.sum("_events").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy("event_timestamp", "event_id"))
+    return null_safe_join(days.withColumn("_place", inside), before, keys).withColumn(
+        "user_event_occurrence", (F.col("_place") + F.col("_before")).cast("int")).drop("_day", "_place", "_before")
+
+
+def flag_events(staged: DataFrame, users: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fill missing organizations from the user and flag name, data period and one-time repeats.
 
     Occurrences are numbered over all staged events, before any filter, so a trial
-    scores only when it is the user's first. The numbering is exact and distributed:
-    a bot user with a large share of all events is split across range buckets.
-    ``bounds_from`` (for example the raw event table) supplies the sample that sets
-    those buckets, so the sample does not recompute the deduplication.
+    scores only when it is the user's first.
     """
     owners = users.select(F.col("user_id").alias("_u_id"), F.col("organization_id").alias("_u_org"))
-    filled = staged.join(owners, staged["user_id"] == owners["_u_id"], "left")
-    flagged = filled.select(
+    filled = number_events(staged).join(owners, F.col("user_id") == F.col("_u_id"), "left")
+    repeat = F.col("event_name").isin(*config.one_time_events) & (F.col("user_event_occurrence") > 1)
+    return filled.select(
         "event_id", "user_id",
         F.coalesce(F.col("organization_id"), F.col("_u_org")).alias("organization_id"),
         F.col("organization_id").isNull().alias("organization_was_filled"),
@@ -114,16 +127,7 @@ def flag_events(staged: DataFrame, users: DataFrame, config: ScoringConfig = DEF
         .otherwise(F.col("event_name").isin(*config.event_names)).alias("is_valid_event_name"),
         "event_timestamp",
         (F.col("event_timestamp") < F.lit(config.data_cutoff)).alias("is_within_data_period"),
-        "project_id", "plan_type", "country", "device_type", "source",
-    )
-    numbered = row_number_exact(
-        flagged, ["user_id", "event_name"], [("event_timestamp", True), ("event_id", True)],
-        "user_event_occurrence", bounds_from=bounds_from)
-    repeat = F.col("event_name").isin(*config.one_time_events) & (F.col("user_event_occurrence") > 1)
-    return numbered.select(
-        "event_id", "user_id", "organization_id", "organization_was_filled", "event_name",
-        "is_valid_event_name", "event_timestamp", "is_within_data_period", "user_event_occurrence",
-        repeat.alias("is_repeat_of_one_time_event"),
+        "user_event_occurrence", repeat.alias("is_repeat_of_one_time_event"),
         "project_id", "plan_type", "country", "device_type", "source",
     )
 

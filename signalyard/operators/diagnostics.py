@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG, ScoringConfig
 from signalyard.functions.frames import materialize, run_dates_frame
-from signalyard.functions.numeric import pearson, round_half_away, safe_ratio
+from signalyard.functions.numeric import pearson, round_quotient, safe_ratio
 from signalyard.operators.ranking import min_ranks_exact
 
 
@@ -22,7 +22,7 @@ def rank_correlations(df: DataFrame, group_by: list[str], key: list[str], pairs:
     """
     cols = sorted({c for pair in pairs.values() for c in pair})
     ranked = min_ranks_exact(materialize(df.select(*group_by, *key, *cols)), group_by,
-                             {f"_r_{c}": c for c in cols}, tiebreak=key)
+                             {f"_r_{c}": c for c in cols})
     aggs = [pearson(F.col(f"_r_{x}"), F.col(f"_r_{y}")).alias(name) for name, (x, y) in pairs.items()]
     return ranked.groupBy(*group_by).agg(*aggs) if group_by else ranked.agg(*aggs)
 
@@ -116,8 +116,8 @@ def plan_crosscheck(orgs: DataFrame, users: DataFrame, clean: DataFrame, weights
     j = grid.join(per, (F.col("behavior") == F.col("event_name")) & (grid["grp"] == per["grp"]), "left").select(
         "behavior", "family", "weight", grid["grp"].alias("grp"), "_orgs", "_users",
         F.coalesce("_doing", F.lit(0)).alias("_doing"), F.coalesce("_events", F.lit(0)).alias("_events"))
-    pct = round_half_away(safe_ratio(F.col("_doing") * 100, F.col("_orgs")), 1)
-    per100 = round_half_away(safe_ratio(F.col("_events") * 100, F.col("_users")), 1)
+    pct = round_quotient(F.col("_doing") * 100, F.col("_orgs"), 1)
+    per100 = round_quotient(F.col("_events") * 100, F.col("_users"), 1)
     wide = j.groupBy("behavior", "family", "weight").agg(
         F.max(F.when(F.col("grp") == "paid", pct)).alias("pct_paid_orgs"),
         F.max(F.when(F.col("grp") == "free", pct)).alias("pct_free_orgs"),

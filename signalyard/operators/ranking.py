@@ -1,25 +1,15 @@
 """Exact ranks computed without placing a whole ranking group in one task.
 
-A window such as ``percent_rank().over(Window.partitionBy("run_date"))`` sends every
-row of a run date to a single task, and ``row_number()`` over a user's events does
-the same for a bot user that holds a large share of all events. Approximate
-quantiles would change who lands in the top third, so ranks must stay exact.
+A window such as ``percent_rank().over(Window.partitionBy("run_date"))`` sends every row of a run date to a single
+task. Approximate quantiles would change who lands in the top third, so ranks must stay exact. Instead:
 
-The operator splits every group across range buckets instead:
+1. Spark cuts the rows into ranges of the (group, sort key) order, so a large group spans several ranges. They are
+   written once with the number of their range, which a lost executor cannot change any more;
+2. an ordinary window numbers the rows of each (range, group);
+3. a table with one row per (range, group) adds the rows of the same group in earlier ranges.
 
-1. make the key unique: with ties, append columns that identify a row;
-2. cut the global (group, sort key) order into range buckets whose bounds come from a
-   bounded random sample of the keys; the bounds become literals of the plan, so a
-   bucket is a contiguous, bounded slice of the order and a large group spans
-   several buckets;
-3. number the rows inside each (bucket, group) slice with an ordinary window;
-4. add the rows of the same group in earlier buckets, from a table with one row
-   per (group, bucket) pair; with ties, rows of equal key then take the position
-   of the first of them.
-
-``below`` is the number of rows of the same group that sort strictly before, so
-``rank = below + 1``, ``row_number`` for unique keys and
-``percent_rank = below / (n - 1)``.
+Ranks of values with ties come from the same steps over one row per distinct value and its number of rows, so a very
+common value is one row.
 """
 
 from __future__ import annotations
@@ -28,236 +18,79 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# An order key is (column name, ascending, nulls_last).
-OrderKey = tuple[str, bool, bool]
 
-def _sort_col(name: str, ascending: bool, nulls_last: bool) -> Column:
-    c = F.col(name)
-    if ascending:
-        return c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
-    return c.desc_nulls_last() if nulls_last else c.desc_nulls_first()
+from signalyard.functions.frames import materialize
 
 
-def _norm(order: Sequence) -> list[OrderKey]:
+def _sort_columns(order: Sequence) -> list[Column]:
+    """Sort columns from names or (name, ascending[, nulls_last]); nulls come first ascending and last descending."""
     out = []
     for item in order:
-        if isinstance(item, str):
-            out.append((item, True, False))
-        else:
-            name, ascending, *rest = item
-            out.append((name, ascending, rest[0] if rest else (not ascending)))
-    return out
-
-
-def _buckets(df: DataFrame, num_buckets: int | None) -> int:
-    if num_buckets:
-        return num_buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def _null_safe_on(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column:
-    cond = None
-    for lc, rc in zip(left_cols, right_cols):
-        part = F.col(lc).eqNullSafe(F.col(rc))
-        cond = part if cond is None else cond & part
-    return cond
-
-
-# Sampled rows per bucket when choosing bucket bounds; the Spark driver sees at most
-# SAMPLE_PER_BUCKET x buckets small key tuples.
-SAMPLE_PER_BUCKET = 20
-
-
-def _ascending_key(df: DataFrame, partition_by: list[str], order: list[OrderKey]) -> Column:
-    """A struct that sorts ascending exactly as (partition_by, order) does.
-
-    Each column becomes (null flag, value); descending numbers and times are negated.
-    """
-    fields = []
-    for i, name in enumerate(partition_by):
-        fields += [F.col(name).isNotNull().alias(f"n{i}p"), F.col(name).alias(f"v{i}p")]
-    for i, (name, ascending, nulls_last) in enumerate(order):
-        c = F.col(name)
-        flag = c.isNull() if nulls_last else c.isNotNull()
+        name, ascending, *rest = (item, True) if isinstance(item, str) else item
+        c, last = F.col(name), rest[0] if rest else not ascending
         if ascending:
-            value = c
+            out.append(c.asc_nulls_last() if last else c.asc_nulls_first())
         else:
-            dtype = df.schema[name].dataType
-            if isinstance(dtype, T.TimestampType):
-                value = -F.unix_micros(c)
-            elif isinstance(dtype, T.DateType):
-                value = -F.unix_date(c)
-            elif isinstance(dtype, T.NumericType):
-                value = -c
-            else:
-                raise TypeError(f"descending order needs a number or time column, not {dtype} ({name})")
-        fields += [flag.alias(f"n{i}o"), value.alias(f"v{i}o")]
-    return F.struct(*fields)
-
-
-def _bucket_of(key: Column, bounds: list) -> Column:
-    """Index of the first bound at or above ``key`` (a comparison tree, depth log2 of the bounds)."""
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= bounds[mid], tree(lo, mid)).otherwise(tree(mid + 1, hi))
-    return tree(0, len(bounds))
-
-
-def _sample_bounds(keyed: DataFrame, n: int) -> list:
-    """Up to ``n - 1`` ascending bucket bounds from a bounded random sample of the keys.
-
-    The bounds are computed once and written into the plan as literals, so every
-    branch of the plan and every recomputed task agrees on the buckets.
-    """
-    if n <= 1:
-        return []
-    m = n * SAMPLE_PER_BUCKET
-    rows = (keyed.select("_rk_key").orderBy(F.rand(17)).limit(m)
-            .orderBy("_rk_key").collect())
-    if not rows:
-        return []
-    step = max(1, len(rows) // n)
-    picked = [rows[i]["_rk_key"] for i in range(step, len(rows), step)][: n - 1]
-    key_type = keyed.schema["_rk_key"].dataType
-    out, last = [], None
-    for value in picked:
-        if value == last:
-            continue
-        last = value
-        out.append(F.struct(*[F.lit(value[f.name]).cast(f.dataType).alias(f.name) for f in key_type.fields]))
+            out.append(c.desc_nulls_last() if last else c.desc_nulls_first())
     return out
 
 
-def _below_unique(df: DataFrame, partition_by: list[str], order: list[OrderKey], n: int,
-                  below_col: str, size_col: str | None, bounds_from: DataFrame | None = None) -> DataFrame:
-    """``below`` for rows whose partition and order columns identify them.
-
-    Bucket bounds are sampled from ``bounds_from`` when given (any frame with the
-    same key columns, such as a cheap scan of the raw table), else from ``df``.
-    Bounds affect only how evenly work spreads, never the result.
-    """
-    keyed = df.withColumn("_rk_key", _ascending_key(df, partition_by, order))
-    source = keyed if bounds_from is None else bounds_from.withColumn(
-        "_rk_key", _ascending_key(bounds_from, partition_by, order))
-    bounds = _sample_bounds(source, n)
-    bucketed = keyed.withColumn("_rk_bucket", _bucket_of(F.col("_rk_key"), bounds)).drop("_rk_key")
-    inside = Window.partitionBy("_rk_bucket", *partition_by).orderBy(*[_sort_col(*o) for o in order])
-    ranked = bucketed.withColumn("_rk_pos", F.row_number().over(inside) - 1)
-    group_keys = partition_by + ["_rk_bucket"]
-    per_bucket = bucketed.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_rk_rows"))
-    earlier = Window.partitionBy(*partition_by).orderBy("_rk_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *[F.col(c).alias(f"_rk_g{i}") for i, c in enumerate(group_keys)],
-        F.coalesce(F.sum("_rk_rows").over(earlier), F.lit(0)).alias("_rk_offset"),
-        F.sum("_rk_rows").over(Window.partitionBy(*partition_by)).alias("_rk_size"),
-    )
-    aliases = [f"_rk_g{i}" for i in range(len(group_keys))]
-    joined = ranked.join(offsets, on=_null_safe_on(group_keys, aliases), how="inner")
-    out = joined.withColumn(below_col, (F.col("_rk_pos") + F.col("_rk_offset")).cast("long"))
-    if size_col:
-        out = out.withColumn(size_col, F.col("_rk_size"))
-    return out.drop("_rk_bucket", "_rk_pos", "_rk_offset", "_rk_size", *aliases)
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on equal keys, null matching null; the keys come once."""
+    renamed = right.select(*[F.col(k).alias(f"_on_{k}") if k in keys else F.col(k) for k in right.columns])
+    on = [F.col(k).eqNullSafe(F.col(f"_on_{k}")) for k in keys]
+    return left.join(renamed, on).drop(*[f"_on_{k}" for k in keys])
 
 
-def rows_below(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, *,
-               unique_keys: bool = False, tiebreak: Sequence[str] = (), below_col: str = "below",
-               size_col: str | None = "group_size", num_buckets: int | None = None,
-               bounds_from: DataFrame | None = None) -> DataFrame:
-    """Add ``below_col``: rows of the same partition whose order key sorts strictly first.
+def rows_below(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, below_col: str = "below",
+               size_col: str = "group_size", rows: Column | None = None, ranges: int | None = None) -> DataFrame:
+    """Add ``below_col``, the rows of the same partition that sort before, and ``size_col``, all rows of the partition.
 
-    ``order_by`` lists column names or ``(name, ascending[, nulls_last])``; ascending
-    defaults to nulls first and descending to nulls last, as in SQL. With
-    ``unique_keys`` the partition and order columns identify a row. Otherwise
-    ``tiebreak`` names columns that do: rows are ranked with them appended, and rows
-    with equal order keys then share the position of the first of them, taken from a
-    (key, minimum) aggregate joined back on the key. ``size_col`` adds the number of
-    rows in the partition.
+    ``order_by`` lists column names or ``(name, ascending[, nulls_last])``. Partition and order columns together
+    identify a row. ``rows`` is the number of rows that one row stands for (1 if not given).
     """
-    partition_by = list(partition_by)
-    order = _norm(order_by)
-    n = _buckets(df, num_buckets)
-    if unique_keys:
-        return _below_unique(df, partition_by, order, n, below_col, size_col, bounds_from)
-    if not tiebreak:
-        raise ValueError("ranking with ties needs tiebreak columns that identify a row")
-    ranked = _below_unique(df, partition_by, order + [(c, True, True) for c in tiebreak], n, "_rk_b", "_rk_s",
-                           bounds_from)
-    key_cols = partition_by + [name for name, _, _ in order]
-    aliases = [f"_rk_k{i}" for i in range(len(key_cols))]
-    firsts = ranked.groupBy(*key_cols).agg(F.min("_rk_b").alias("_rk_fb"), F.max("_rk_s").alias("_rk_fs"))
-    firsts = firsts.select(*[F.col(c).alias(a) for c, a in zip(key_cols, aliases)], "_rk_fb", "_rk_fs")
-    out = ranked.drop("_rk_b", "_rk_s").join(firsts, on=_null_safe_on(key_cols, aliases), how="inner")
-    out = out.withColumnRenamed("_rk_fb", below_col)
-    out = out.withColumnRenamed("_rk_fs", size_col) if size_col else out.drop("_rk_fs")
-    return out.drop(*aliases)
+    group = list(partition_by)
+    order = _sort_columns(order_by)
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = df.withColumn("_rows", F.lit(1) if rows is None else rows).repartitionByRange(n, *_sort_columns(group), *order)
+    cut = materialize(cut.withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cut.groupBy("_range", *group).agg(F.sum("_rows").alias("_sum")).select(
+        "_range", *group, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_sum").over(Window.partitionBy(*group)).alias(size_col))
+    placed = cut.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    return null_safe_join(placed, offsets, ["_range", *group]).withColumn(
+        below_col, F.col("_before") + F.col("_offset")).drop("_range", "_rows", "_before", "_offset")
 
 
-def percent_rank_exact(df: DataFrame, partition_by: Sequence[str], value_col: str, out_col: str,
-                       tiebreak: Sequence[str], **kw) -> DataFrame:
-    """``percent_rank`` by ``value_col`` within ``partition_by``: rows strictly lower over (n - 1), 0 when n is 1."""
-    return percent_ranks_exact(df, partition_by, {out_col: value_col}, tiebreak, **kw)
-
+def row_number_exact(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, out_col: str,
+                     ranges: int | None = None) -> DataFrame:
+    """``row_number()`` where the partition and order columns identify each row."""
+    ranked = rows_below(df, partition_by, order_by, "_below", "_size", ranges=ranges)
+    return ranked.withColumn(out_col, (F.col("_below") + 1).cast("int")).drop("_below", "_size")
 
-def percent_ranks_exact(df: DataFrame, partition_by: Sequence[str], columns: Mapping[str, str],
-                        tiebreak: Sequence[str], num_buckets: int | None = None) -> DataFrame:
-    """Several ascending ``percent_rank`` columns in one pass; ``columns`` maps output to value column.
 
-    The value columns are stacked into one (group, metric, value, row key) table and
-    ranked once; each metric's (group, value) ranks are then joined back to the rows.
-    ``tiebreak`` names columns that identify a row within its partition.
-    """
-    partition_by, tiebreak = list(partition_by), list(tiebreak)
-    outs = list(columns.items())
-    stacked = df.select(*partition_by, *tiebreak, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_m"), F.col(v).cast("double").alias("_v")) for i, (_, v) in enumerate(outs)
-    ])).alias("_mv")).select(*partition_by, *tiebreak, "_mv._m", "_mv._v")
-    n = _buckets(df, num_buckets)
-    ranked = _below_unique(stacked, partition_by + ["_m"], [("_v", True, False)] + [(c, True, True) for c in tiebreak],
-                           n, "_rk_b", "_rk_s")
-    firsts = ranked.groupBy(*partition_by, "_m", "_v").agg(F.min("_rk_b").alias("_b"), F.max("_rk_s").alias("_s"))
-    pr = F.when(F.col("_s") <= 1, F.lit(0.0)).otherwise(F.col("_b").cast("double") / (F.col("_s") - 1).cast("double"))
-    ranks = firsts.select(*partition_by, "_m", "_v", pr.alias("_pr"))
-    out = df
-    for i, (name, value) in enumerate(outs):
-        keys = partition_by + ["_v"]
-        aliases = [f"_pk{j}" for j in range(len(keys))]
-        one = ranks.where(F.col("_m") == i).select(
-            *[F.col(k).alias(a) for k, a in zip(keys, aliases)], F.col("_pr").alias(name))
-        out = out.withColumn("_pv", F.col(value).cast("double"))
-        out = out.join(one, on=_null_safe_on(partition_by + ["_pv"], aliases), how="inner").drop("_pv", *aliases)
-    return out
+def _with_ranks(df: DataFrame, partition_by: Sequence[str], columns: Mapping[str, str], rank: Column, ranges: int | None) -> DataFrame:
+    """Add a column per entry of ``columns`` (output: value column), computed from ``_below`` and ``_size`` of its value."""
+    group = list(partition_by)
+    stacked = df.select(*group, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_metric"), F.col(value).cast("double").alias("_value")) for name, value in columns.items()])).alias("_m"))
+    distinct = stacked.groupBy(*group, "_m._metric", "_m._value").agg(F.count("*").alias("_count"))
+    ranks = rows_below(distinct, [*group, "_metric"], ["_value"], "_below", "_size", F.col("_count"), ranges).select(
+        *group, "_metric", "_value", rank.alias("_rank"))
+    for name, value in columns.items():
+        one = ranks.where(F.col("_metric") == name).select(*group, "_value", F.col("_rank").alias(name))
+        df = null_safe_join(df.withColumn("_value", F.col(value).cast("double")), one, [*group, "_value"]).drop("_value")
+    return df
 
 
-def min_ranks_exact(df: DataFrame, partition_by: Sequence[str], columns: Mapping[str, str],
-                    tiebreak: Sequence[str], num_buckets: int | None = None) -> DataFrame:
-    """Several SQL ``rank()`` columns (ascending, ties share the lowest rank) in one pass."""
-    partition_by, tiebreak = list(partition_by), list(tiebreak)
-    outs = list(columns.items())
-    stacked = df.select(*partition_by, *tiebreak, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_m"), F.col(v).cast("double").alias("_v")) for i, (_, v) in enumerate(outs)
-    ])).alias("_mv")).select(*partition_by, *tiebreak, "_mv._m", "_mv._v")
-    n = _buckets(df, num_buckets)
-    ranked = _below_unique(stacked, partition_by + ["_m"], [("_v", True, False)] + [(c, True, True) for c in tiebreak],
-                           n, "_rk_b", None)
-    firsts = ranked.groupBy(*partition_by, "_m", "_v").agg((F.min("_rk_b") + 1).alias("_r"))
-    out = df
-    for i, (name, value) in enumerate(outs):
-        keys = partition_by + ["_v"]
-        aliases = [f"_mk{j}" for j in range(len(keys))]
-        one = firsts.where(F.col("_m") == i).select(
-            *[F.col(k).alias(a) for k, a in zip(keys, aliases)], F.col("_r").cast("long").alias(name))
-        out = out.withColumn("_mvv", F.col(value).cast("double"))
-        out = out.join(one, on=_null_safe_on(partition_by + ["_mvv"], aliases), how="inner").drop("_mvv", *aliases)
-    return out
+def percent_ranks_exact(df: DataFrame, partition_by: Sequence[str], columns: Mapping[str, str], ranges: int | None = None) -> DataFrame:
+    """Several ascending ``percent_rank`` columns in one pass: rows strictly lower over (n - 1), 0 when n is 1."""
+    share = F.when(F.col("_size") <= 1, F.lit(0.0)).otherwise(F.col("_below").cast("double") / (F.col("_size") - 1))
+    return _with_ranks(df, partition_by, columns, share, ranges)
 
 
-def row_number_exact(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, out_col: str,
-                     **kw) -> DataFrame:
-    """``row_number()`` where the partition and order columns identify each row."""
-    ranked = rows_below(df, partition_by, order_by, unique_keys=True, below_col="_rn_below",
-                        size_col=None, **kw)
-    return ranked.withColumn(out_col, (F.col("_rn_below") + 1).cast("int")).drop("_rn_below")
+def min_ranks_exact(df: DataFrame, partition_by: Sequence[str], columns: Mapping[str, str], ranges: int | None = None) -> DataFrame:
+    """Several SQL ``rank()`` columns (ascending, ties share the lowest rank) in one pass."""
+    return _with_ranks(df, partition_by, columns, (F.col("_below") + 1).cast("long"), ranges)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG, QUADRANT_OWNERS, QUADRANTS, ScoringConfig
-from signalyard.functions.numeric import round_half_away, safe_ratio
+from signalyard.functions.numeric import round_quotient
 from signalyard.operators.activation import ordered_reasons, previous_run_dates
 from signalyard.operators.ranking import rows_below
 
@@ -40,7 +40,7 @@ def call_list(scores: DataFrame, reasons: DataFrame) -> DataFrame:
     """
     pqas = scores.where(F.col("is_pqa"))
     ranked = rows_below(pqas, ["run_date"], [("intent_score", False, True), ("organization_id", True)],
-                        unique_keys=True, below_col="_below", size_col="list_size")
+                        "_below", "list_size")
     texts = ordered_reasons(reasons).select(F.col("organization_id").alias("_t_org"),
                                             F.col("run_date").alias("_t_date"), "reasons", "reason_signals")
     j = ranked.join(texts, (F.col("organization_id") == F.col("_t_org")) & (F.col("run_date") == F.col("_t_date")),
@@ -164,7 +164,7 @@ def review_totals(outcomes: DataFrame, since: dt.date | None = None, until: dt.d
     return j.select(
         "since", "until", "scored_orgs", "pqa_orgs", "called_orgs", "called_pqas", "reached_orgs",
         "meetings_booked",
-        round_half_away(safe_ratio(F.col("meetings_booked"), F.col("called_orgs")), 3).alias("meeting_rate"),
+        round_quotient(F.col("meetings_booked"), F.col("called_orgs"), 3).alias("meeting_rate"),
         (F.col("called_orgs") >= config.min_called).alias("enough_evidence"))
 
 
@@ -182,7 +182,7 @@ def review_breakdown(outcomes: DataFrame, since: dt.date | None = None, until: d
     value = F.when(F.col("gid") == 3, F.col("pqa")).when(F.col("gid") == 5, F.col("box")).otherwise(F.col("outcome"))
     return grouped.select(dim.alias("dimension"), value.alias("value"), F.col("called").cast("long"),
                           F.col("meetings").cast("long"),
-                          round_half_away(safe_ratio(F.col("meetings"), F.col("called")), 3).alias("meeting_rate"))
+                          round_quotient(F.col("meetings"), F.col("called"), 3).alias("meeting_rate"))
 
 
 def signal_lift(outcomes: DataFrame, reasons: DataFrame, since: dt.date | None = None, until: dt.date | None = None,
@@ -198,11 +198,10 @@ def signal_lift(outcomes: DataFrame, reasons: DataFrame, since: dt.date | None =
     j = with_sig.crossJoin(F.broadcast(totals))
     return j.select(
         "signal", "called_with", "meetings_with",
-        round_half_away(safe_ratio(F.col("meetings_with"), F.col("called_with")), 3).alias("rate_with"),
+        round_quotient(F.col("meetings_with"), F.col("called_with"), 3).alias("rate_with"),
         (F.col("_all") - F.col("called_with")).cast("long").alias("called_without"),
         (F.col("_all_meet") - F.col("meetings_with")).cast("long").alias("meetings_without"),
-        round_half_away(safe_ratio(F.col("_all_meet") - F.col("meetings_with"), F.col("_all") - F.col("called_with")),
-                        3).alias("rate_without"))
+        round_quotient(F.col("_all_meet") - F.col("meetings_with"), F.col("_all") - F.col("called_with"), 3).alias("rate_without"))
 
 
 def weight_proposals(proposals: DataFrame, weights: DataFrame, totals: DataFrame, lift: DataFrame) -> DataFrame:
@@ -277,8 +276,7 @@ def brief_rows(calls: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     trial = F.array_contains(F.col("reason_signals"), "start_trial")
     marked = calls.withColumn("_trial", trial).withColumn("_nt", (~F.col("_trial")).cast("int"))
-    non_trial = rows_below(marked.where(~F.col("_trial")), ["run_date"], [("position", True)], unique_keys=True,
-                           below_col="_k", size_col=None).select(
+    non_trial = rows_below(marked.where(~F.col("_trial")), ["run_date"], ["position"], "_k").select(
         F.col("run_date").alias("_k_date"), F.col("organization_id").alias("_k_org"), "_k")
     j = marked.join(non_trial, (F.col("run_date") == F.col("_k_date")) & (F.col("organization_id") == F.col("_k_org")),
                     "left")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG, ScoringConfig
 from signalyard.functions.frames import in_window, materialize, window_bounds
-from signalyard.functions.numeric import round_half_away
-from signalyard.operators.ranking import percent_rank_exact, percent_ranks_exact, row_number_exact
+from signalyard.functions.numeric import round_half_away, round_quotient
+from signalyard.operators.ranking import percent_ranks_exact, row_number_exact
 
 
 def _name_counts(config: ScoringConfig) -> list:
@@ -112,7 +112,7 @@ def user_scores(users: DataFrame, scored: DataFrame, run_dates: DataFrame,
         "last_event_at",
     )
     ranked = row_number_exact(
-        materialize(scored_users), ["organization_id", "run_date"],
+        scored_users, ["organization_id", "run_date"],
         [("user_intent_score", False, True), ("last_event_at", False, True), ("user_id", True, False)],
         "rank_in_org")
     return ranked.select(
@@ -200,8 +200,7 @@ def org_scores(orgs: DataFrame, users: DataFrame, pipeline_counts: DataFrame, sc
         "contact_user_id",
     ).withColumn("intent_score", F.col("usage_score") + F.col("buying_score"))
     ranked = percent_ranks_exact(materialize(base), ["run_date"], {"usage_pct_rank": "usage_score",
-                                                      "buying_pct_rank": "buying_score"},
-                                 tiebreak=["organization_id"])
+                                                      "buying_pct_rank": "buying_score"})
     high_u = F.col("usage_pct_rank") >= F.lit(config.high_threshold)
     high_b = F.col("buying_pct_rank") >= F.lit(config.high_threshold)
     quadrant = (F.when(high_u & high_b, "pqa").when(high_u, "heavy_user").when(high_b, "tyre_kicker")
@@ -261,14 +260,13 @@ def signal_reasons(points: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) ->
     rulebook), so it is an ordinary window; the cross-organization rank is exact and
     distributed.
     """
-    ranked = percent_rank_exact(materialize(points), ["run_date", "signal"], "points", "pct_rank",
-                                tiebreak=["organization_id"])
+    ranked = percent_ranks_exact(materialize(points), ["run_date", "signal"], {"pct_rank": "points"})
     standout = Window.partitionBy("organization_id", "run_date").orderBy(
         F.col("pct_rank").desc(), F.col("points").desc(), F.col("signal").asc())
     ranked = ranked.withColumn("standout_rank", F.row_number().over(standout))
     is_reason = ((F.col("points") > 0) & (F.col("pct_rank") >= F.lit(config.high_threshold))
                  & (F.col("standout_rank") <= config.max_reasons))
-    per_user = round_half_away(F.col("event_count").cast("double") / F.col("n_users").cast("double"), 1)
+    per_user = round_quotient(F.col("event_count"), F.col("n_users"), 1)
     show_per_user = (F.col("family") == "usage") & (~F.col("_is_ci")) & (F.col("n_users") > 0)
     pct = round_half_away(F.col("pct_rank") * F.lit(100.0), 0).cast("long")
     text = F.concat(

@@ -18,7 +18,7 @@ def _rows(n=400, seed=3):
 
 def test_row_number_matches_window(spark):
     df = spark.createDataFrame(_rows(), "id string, g string, v double, k int")
-    mine = row_number_exact(df, ["g"], [("k", False), ("v", False, True), ("id", True)], "rn", num_buckets=5)
+    mine = row_number_exact(df, ["g"], [("k", False), ("v", False, True), ("id", True)], "rn", ranges=5)
     ref = df.withColumn("rn2", F.row_number().over(
         Window.partitionBy("g").orderBy(F.col("k").desc(), F.col("v").desc_nulls_last(), "id")))
     j = mine.join(ref.select("id", "rn2"), "id")
@@ -28,8 +28,8 @@ def test_row_number_matches_window(spark):
 
 def test_percent_and_min_ranks_match_window(spark):
     df = spark.createDataFrame(_rows(), "id string, g string, v double, k int")
-    mine = percent_ranks_exact(df, ["g"], {"pv": "v", "pk": "k"}, tiebreak=["id"], num_buckets=6)
-    mine = min_ranks_exact(mine, ["g"], {"rv": "v"}, tiebreak=["id"], num_buckets=3)
+    mine = percent_ranks_exact(df, ["g"], {"pv": "v", "pk": "k"}, ranges=6)
+    mine = min_ranks_exact(mine, ["g"], {"rv": "v"}, ranges=3)
     w = Window.partitionBy("g")
     ref = df.select("id", F.percent_rank().over(w.orderBy("v")).alias("pv2"),
                     F.percent_rank().over(w.orderBy("k")).alias("pk2"), F.rank().over(w.orderBy("v")).alias("rv2"))
@@ -40,5 +40,5 @@ def test_percent_and_min_ranks_match_window(spark):
 
 def test_single_row_group_ranks_zero(spark):
     df = spark.createDataFrame([("x", "solo", 3.0)], "id string, g string, v double")
-    row = percent_ranks_exact(df, ["g"], {"p": "v"}, tiebreak=["id"]).first()
+    row = percent_ranks_exact(df, ["g"], {"p": "v"}).first()
     assert row["p"] == 0.0
