@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.llm import decontamination, importance, near_copies, packing, quality_rules, sharding, suffix_tree, token_counts, urls, warc
+from signalyard.llm import decontamination, importance, near_copies, packing, quality_rules, sharding, simhash, suffix_tree, token_counts, urls, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def importance_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight and whether resampling towards good text chooses it."""
     return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels")).select(
         "doc_id", "log_weight", "importance", "chosen")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of documents whose fingerprints are within two bits."""
+    return simhash.near_copy_groups(_table(spark, folder, "documents"))
