@@ -47,12 +47,35 @@ def claims(text: Column) -> Column:
     return F.struct(F.array_distinct(plain).alias("numbers"), of_form(r"\d{4}-\d{2}-\d{2}").alias("dates"), of_form(r"\d{2}-\d{2}").alias("shorts"))
 
 
+def number_is_in(claim: Column, numbers: Column) -> Column:
+    """Whether a stated number rounds one of ``numbers``: it lies within half a unit of its last place of it."""
+    places = F.length(F.regexp_extract(claim, r"\.(\d+)$", 1))
+    return F.exists(numbers, lambda n: F.abs(claim.cast("double") - n) <= 0.5 * F.pow(F.lit(10.0), -places) + 1e-9)
+
+
+def unsupported(stated: Column, numbers: Column, dates: Column) -> Column:
+    """The ``claims`` that the evidence does not hold: numbers by value, then full dates, then month-day dates."""
+    wrong = F.filter(stated["numbers"], lambda n: ~number_is_in(n, numbers))
+    by_value = F.transform(F.array_sort(F.transform(wrong, lambda n: F.struct(n.cast("double").alias("value"), n.alias("text")))), lambda n: n["text"])
+    ends = F.transform(dates, lambda d: F.substring(d, 6, 5))
+    return F.concat(by_value, F.array_sort(F.array_except(stated["dates"], dates)), F.array_sort(F.array_except(stated["shorts"], ends)))
+
+
 def mentions(text: Column, words: Sequence[str] = (), starts: Sequence[str] = (), parts: Sequence[str] = ()) -> Column:
     """Whether ``text`` has one of the whole words, a word with one of the beginnings, or one of the parts, in any case."""
     forms = [rf"\b{w}\b" for w in words] + [rf"\b{s}" for s in starts] + list(parts)
     return text.rlike("(?iU)" + "|".join(forms))
 
 
+#: Words for a score that no outcome has confirmed.
+UNPROVEN = ["unvalidated", "unproven", "untested", "unconfirmed", "provisional"]
+
+
+def calls_score_unproven(text: Column) -> Column:
+    """Whether one sentence both speaks of a score and calls it unproven, so that readers do not take it as established."""
+    return F.exists(F.split(text, r"[.!?]\s|\n"), lambda s: mentions(s, starts=["score"]) & mentions(s, words=UNPROVEN))
+
+
 #: Wording that shows a customer that they were watched, or assumes what they need.
 OPENER_RULES = {
     "mentions pricing": {"parts": ["pricing"]},

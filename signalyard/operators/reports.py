@@ -149,6 +149,12 @@ def _in_window(outcomes: DataFrame, window: DataFrame) -> DataFrame:
     return outcomes.crossJoin(F.broadcast(window)).where(F.col("run_date").between(F.col("since"), F.col("until")))
 
 
+def called_in_window(outcomes: DataFrame, since: dt.date | None = None, until: dt.date | None = None,
+                     config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The called accounts whose run date lies in the review window."""
+    return _in_window(outcomes, review_window(outcomes, since, until, config.review_days)).where(F.col("was_called"))
+
+
 def review_totals(outcomes: DataFrame, since: dt.date | None = None, until: dt.date | None = None,
                   config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Totals of the call review over an inclusive window of run dates, and whether the evidence suffices."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG, ScoringConfig
@@ -149,13 +149,18 @@ def org_contacts(users: DataFrame, scored: DataFrame) -> DataFrame:
     pts = scored.where(F.col("in_user_score") & F.col("user_id").isNotNull()).groupBy("user_id", "run_date").agg(
         F.sum(F.when(F.col("family").isin("usage", "buying"), F.col("weight")).otherwise(0)).alias("_score"),
         F.max("event_timestamp").alias("_last"))
+    return pick_contacts(users, pts, ["run_date"])
+
+
+def pick_contacts(users: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """The contact of each organization and ``keys``, from each user's ``_score`` and ``_last`` event time: contact_user_id."""
     owners = users.where(F.col("organization_id").isNotNull()).select(
         F.col("user_id").alias("_u_id"), F.col("organization_id"))
-    j = pts.where(F.col("_score") > 0).join(owners, F.col("user_id") == F.col("_u_id"), "inner")
+    j = points.where(F.col("_score") > 0).join(owners, F.col("user_id") == F.col("_u_id"), "inner")
     best = F.min(F.struct((-F.col("_score")).alias("s"), F.col("_last").isNull().alias("n"),
                           (-F.unix_micros("_last")).alias("t"), F.col("user_id").alias("u")))
-    return j.groupBy("organization_id", "run_date").agg(best.alias("_b")).select(
-        "organization_id", "run_date", F.col("_b.u").alias("contact_user_id"))
+    return j.groupBy("organization_id", *keys).agg(best.alias("_b")).select(
+        "organization_id", *keys, F.col("_b.u").alias("contact_user_id"))
 
 
 def org_scores(orgs: DataFrame, users: DataFrame, pipeline_counts: DataFrame, scored: DataFrame,
@@ -191,25 +196,33 @@ def org_scores(orgs: DataFrame, users: DataFrame, pipeline_counts: DataFrame, sc
     pipes_run = F.coalesce("_pipes", F.lit(0)).cast("long")
     ev_usage = F.coalesce("_ev_usage", F.lit(0)).cast("long")
     buying = F.coalesce("_ev_buying", F.lit(0)).cast("long")
-    per_user = F.when(n_users > 0, ev_usage.cast("double") / n_users.cast("double")).otherwise(F.lit(0.0))
     base = j.select(
         "organization_id", "run_date", "plan_type",
         n_users.alias("n_users"), pipes_run.alias("pipelines_run"), ev_usage.alias("event_usage_points"),
-        ((pipes_run * F.col("_pipe_weight")).cast("double") + per_user).alias("usage_score"),
+        usage_score(pipes_run * F.col("_pipe_weight"), ev_usage, n_users).alias("usage_score"),
         buying.cast("double").alias("buying_score"),
         "contact_user_id",
     ).withColumn("intent_score", F.col("usage_score") + F.col("buying_score"))
-    ranked = percent_ranks_exact(materialize(base), ["run_date"], {"usage_pct_rank": "usage_score",
-                                                      "buying_pct_rank": "buying_score"})
+    return place_in_boxes(materialize(base), ["run_date"], config).select(
+        "organization_id", "run_date", "plan_type", "n_users", "pipelines_run", "event_usage_points",
+        "usage_score", "buying_score", "intent_score", "usage_pct_rank", "buying_pct_rank",
+        "quadrant", "is_pqa", "contact_user_id")
+
+
+def usage_score(pipeline_points: Column, event_points: Column, n_users: Column) -> Column:
+    """Pipeline points plus event points per user; no event points without users."""
+    per_user = F.when(n_users > 0, event_points.cast("double") / n_users.cast("double")).otherwise(F.lit(0.0))
+    return pipeline_points.cast("double") + per_user
+
+
+def place_in_boxes(scores: DataFrame, keys: list[str], config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Percent-rank ``usage_score`` and ``buying_score`` among the organizations of equal ``keys``; add quadrant and is_pqa."""
+    ranked = percent_ranks_exact(scores, keys, {"usage_pct_rank": "usage_score", "buying_pct_rank": "buying_score"})
     high_u = F.col("usage_pct_rank") >= F.lit(config.high_threshold)
     high_b = F.col("buying_pct_rank") >= F.lit(config.high_threshold)
     quadrant = (F.when(high_u & high_b, "pqa").when(high_u, "heavy_user").when(high_b, "tyre_kicker")
                 .otherwise("not_now"))
-    return ranked.select(
-        "organization_id", "run_date", "plan_type", "n_users", "pipelines_run", "event_usage_points",
-        "usage_score", "buying_score", "intent_score", "usage_pct_rank", "buying_pct_rank",
-        quadrant.alias("quadrant"), (high_u & high_b).alias("is_pqa"), "contact_user_id",
-    )
+    return ranked.withColumns({"quadrant": quadrant, "is_pqa": high_u & high_b})
 
 
 def scoring_signals(weights: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from signalyard.config import DEFAULT_CONFIG
 from signalyard.functions.frames import materialize
 from signalyard.operators import activation as A
+from signalyard.operators import ci
 from signalyard.operators import diagnostics as D
+from signalyard.operators import evidence as E
 from signalyard.operators import grading as G
 from signalyard.operators import metrics as M
 from signalyard.operators import quality as Q
@@ -22,7 +24,7 @@ from signalyard.plans import brief, refresh
 from signalyard.plans.build import ScoreBuild
 from signalyard.session import published_root, scratch_path
 from signalyard.sources import ingest, outcome_log
-from signalyard.sources.marts import is_published, new_version, publish, read_published
+from signalyard.sources.marts import is_published, publish, publish_csv, read_published
 from signalyard.streaming import clean_events as stream_clean
 from signalyard.streaming import outcomes as stream_outcomes
 
@@ -290,8 +292,32 @@ def brief_rows(spark: SparkSession, folder: str) -> DataFrame:
     return R.brief_rows(R.call_list(b.org_scores, b.signal_reasons), b.org_outcomes)
 
 
+def meeting_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each signal goes with a booked meeting, all signals weighed together."""
+    b = _build(spark, folder)
+    return E.meeting_odds(b.org_outcomes, b.signal_reasons, config=b.config)
+
+
+def score_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each score ranks called accounts with a meeting above those without."""
+    b = _build(spark, folder)
+    return E.score_validation(b.org_outcomes, b.org_scores, config=b.config)
+
+
+def task_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each call task was followed by a call, and in time."""
+    b = _build(spark, folder)
+    return E.task_follow_up(A.new_account_tasks(b.org_scores, b.signal_reasons, b.config), b.outcomes)
+
+
 # ---- diagnostics
 
+def ci_run_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rate, run time and job time of CI pipelines per organization and month."""
+    b = _build(spark, folder)
+    return ci.ci_run_times(b.pipelines, b.workflows, b.jobs)
+
+
 def reason_ranking_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return D.reason_ranking_comparison(_build(spark, folder).signal_reasons)
 
@@ -609,9 +635,7 @@ def outcome_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_table_export(spark: SparkSession, folder: str) -> DataFrame:
     """The flat run table, also published as headed CSV files."""
-    table = materialize(G.run_table(RunLogs.open(spark, folder).graded()), "run-table")
-    table.write.option("header", True).csv(new_version(spark, f"{published_root(spark, folder)}/run_table"))
-    return table
+    return publish_csv(G.run_table(RunLogs.open(spark, folder).graded()), f"{published_root(spark, folder)}/run_table")
 
 
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -637,6 +661,29 @@ def guarded_brief(spark: SparkSession, folder: str) -> DataFrame:
     return brief.guard_brief(b.tables.brief_drafts, rows, calls, b.config)
 
 
+def brief_run_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The full template brief of each run date, also written as one JSON run record per date for grading.
+
+    A rerun replaces the records of its run dates. Read them back with ``published_run_records``.
+    """
+    b = _build(spark, folder)
+    calls = materialize(R.call_list(b.org_scores, b.signal_reasons), "call-list")
+    briefs = materialize(brief.brief_texts(b.org_scores, b.org_outcomes, calls, R.brief_rows(calls, b.org_outcomes)), "briefs")
+    publish(brief.run_record(briefs), f"{published_root(spark, folder)}/run_records", by_date=True, form="text")
+    return briefs
+
+
+def published_run_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The run records that ``brief_run_records`` wrote, parsed: a typed row per run date."""
+    written = read_published(spark, f"{published_root(spark, folder)}/run_records", "run_date date, body string", True, "text")
+    return G.run_record_ingest(written.select(F.concat(F.lit("brief-"), F.col("run_date").cast("string"), F.lit(".json")).alias("file_name"), "body"))
+
+
+def brief_fact_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sentence of the written briefs with the numbers and dates that its writer's facts do not hold."""
+    return brief.check_facts(_build(spark, folder).tables.written_briefs, DEFAULT_CONFIG)
+
+
 def weekly_brief(spark: SparkSession, folder: str) -> DataFrame:
     """The brief of the latest list with checked lines and movement since the previous list."""
     b = _build(spark, folder)

@@ -36,6 +36,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "run_records": _schema(("file_name", S), ("body", S)),
     "brief_drafts": _schema(("organization_id", S), ("run_date", D), ("summary", S), ("why", S),
                             ("opener", S), ("drafted_at", TS)),
+    "written_briefs": _schema(
+        ("brief_id", L), ("run_date", D), ("written_at", TS),
+        ("steps", T.ArrayType(_schema(("name", S), ("result", S), ("error", B)))), ("summary", S),
+        ("accounts", T.ArrayType(_schema(("organization_id", S), ("why", S), ("opener", S))))),
 }
 
 RAW_TABLES = ("organizations", "users", "product_events", "projects", "pipelines", "workflows", "jobs")

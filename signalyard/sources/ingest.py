@@ -70,11 +70,7 @@ def load_outcome_log(spark: SparkSession, path: str, out_dir: str, fmt: str = "p
             if list(log.columns) != list(OUTCOME_LOG_COLUMNS):
                 raise IngestError(f"outcome log header {log.columns} is not {list(OUTCOME_LOG_COLUMNS)}")
         log = as_text(log)
-    loaded = publish(log, target)
-    stored, written = log.count(), loaded.count()
-    if stored != written:
-        raise IngestError(f"outcome log has {stored} rows but {written} were loaded")
-    return loaded
+    return publish(log, target)
 
 
 RULE_SOURCES = ("event", "ci")

@@ -72,3 +72,7 @@ class Tables:
     @cached_property
     def brief_drafts(self) -> DataFrame:
         return self.table("brief_drafts")
+
+    @cached_property
+    def written_briefs(self) -> DataFrame:
+        return self.table("written_briefs")
