@@ -8,6 +8,7 @@ Catalyst can reuse the common exchanges.
 from __future__ import annotations
 
 import hashlib
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,14 @@ class ScoreBuild:
             _OPEN_BUILDS[key] = build
         return build
 
+    def with_more_outcomes(self, logged: DataFrame) -> "ScoreBuild":
+        """This build with further rows of the outcome log. Scores do not depend on outcomes, so both builds share them."""
+        self.signal_reasons, self.user_scores  # written once, before the builds part
+        other = copy(self)
+        other.__dict__.pop("org_outcomes", None)
+        other.outcomes = self.outcomes.unionByName(C.stage_outcomes(logged))
+        return other
+
     # ---- staging
     @cached_property
     def organizations(self) -> DataFrame:

@@ -267,21 +267,6 @@ def signal_lift(spark: SparkSession, folder: str) -> DataFrame:
     return R.signal_lift(b.org_outcomes, b.signal_reasons, config=b.config)
 
 
-PROPOSAL_RATIONALE = "Raise by one after the review; see the lift table for evidence."
-
-
-def weight_proposal_review(spark: SparkSession, folder: str) -> DataFrame:
-    """Proposals derived from the rulebook (each weight plus one, and one unknown signal), judged."""
-    b = _build(spark, folder)
-    proposals = b.weights.select(F.col("behavior").alias("signal"),
-                                 (F.col("weight") + 1).cast("double").alias("new_weight"),
-                                 F.lit(PROPOSAL_RATIONALE).alias("rationale"))
-    extra = spark.createDataFrame([("page_view", 3.0, PROPOSAL_RATIONALE)], "signal string, new_weight double, rationale string")
-    totals = R.review_totals(b.org_outcomes, config=b.config)
-    lift = R.signal_lift(b.org_outcomes, b.signal_reasons, config=b.config)
-    return R.weight_proposals(proposals.unionByName(extra), b.weights, totals, lift)
-
-
 def revenue_opportunity(spark: SparkSession, folder: str) -> DataFrame:
     b = _build(spark, folder)
     return R.revenue_opportunity(b.org_scores, b.org_outcomes)
@@ -621,16 +606,12 @@ def mart_export(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.mart_export(_build(spark, folder), f"{published_root(spark, folder)}/marts")
 
 
-def outcome_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests built from the stored log rows, judged; accepted ones appended to the log of new outcomes."""
+def append_outcomes(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
+    """A verdict per outcome request; accepted ones join the log that the next refresh scores with, each once."""
     b = _build(spark, folder)
-    requests = b.tables.pqa_outcomes.select(F.col("outcome_id").alias("request_id"), "organization_id", "outcome",
-                                            "note", "is_test")
-    verdicts = outcome_log.review_requests(requests, b.org_scores, b.config)
-    root = published_root(spark, folder)
-    kept = materialize(verdicts, "outcome-verdicts")
-    outcome_log.append_accepted(kept, f"{root}/new_outcomes", f"{root}/rejected_outcomes")
-    return kept.select("request_id", "organization_id", "accepted", "reason", "run_date", "note_clean")
+    verdicts = materialize(outcome_log.review_requests(requests, b.org_scores, b.config), "outcome-verdicts")
+    outcome_log.append_verdicts(verdicts, published_root(spark, folder))
+    return verdicts.select("request_id", "organization_id", "accepted", "reason", "run_date", "note_clean")
 
 
 def run_table_export(spark: SparkSession, folder: str) -> DataFrame:

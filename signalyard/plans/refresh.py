@@ -13,8 +13,10 @@ from signalyard.config import DEFAULT_CONFIG, ScoringConfig
 from signalyard.operators import activation as A
 from signalyard.operators import quality as Q
 from signalyard.plans.build import ScoreBuild
+from signalyard.session import exists
 from signalyard.sources import ingest
 from signalyard.sources.marts import publish, publish_marts, read_published
+from signalyard.sources.outcome_log import appended_outcomes
 
 REFRESH_COLUMNS = ["organization_id", "run_date", "plan_type", "n_users", "pipelines_run", "usage_score",
                    "buying_score", "intent_score", "usage_pct_rank", "buying_pct_rank", "quadrant", "is_pqa",
@@ -32,9 +34,13 @@ def serving_marts(build: ScoreBuild) -> dict[str, tuple[DataFrame, bool]]:
     }
 
 
-def mart_export(build: ScoreBuild, root: str) -> DataFrame:
-    """Publish the five marts under ``root`` and return their counts read back."""
-    return publish_marts(build.spark, serving_marts(build), root)
+def mart_export(build: ScoreBuild, root: str, report: DataFrame | None = None) -> DataFrame:
+    """Publish the five marts under ``root`` and return their counts read back.
+
+    With a quality ``report`` that has an error nothing is published, and the result is empty: what was published before stays.
+    """
+    blocked = report is not None and not report.where(F.col("status") == "error").isEmpty()
+    return publish_marts(build.spark, {} if blocked else serving_marts(build), root)
 
 
 class RefreshBlocked(RuntimeError):
@@ -45,6 +51,8 @@ def weekly_refresh(spark: SparkSession, folder: str, out_root: str, config: Scor
                    block_on_error: bool = True) -> tuple[DataFrame, DataFrame, bool]:
     """Load, stage, clean, score, explain, review, check quality and publish the marts.
 
+    Outcomes that were appended under ``out_root`` since the stored log was written count like stored ones.
+
     Returns (organization scores, quality report, published). When a check has
     status error nothing is published and ``published`` is False; warnings do not
     block. Publishing replaces only the run dates being scored, so rerunning or
@@ -55,7 +63,7 @@ def weekly_refresh(spark: SparkSession, folder: str, out_root: str, config: Scor
     ingest.raw_ingest(spark, folder, out_root).collect()
     ingest.load_outcome_log(spark, f"{folder.rstrip('/')}/pqa_outcomes.parquet", out_root)
     ingest.validate_rulebook(ScoreBuild.open(spark, folder, config).weights)
-    build = ScoreBuild.open(spark, folder, config)
+    build = ScoreBuild.open(spark, folder, config).with_more_outcomes(appended_outcomes(spark, out_root))
     report = Q.quality_report(jobs.quality_checks(build))
     report = publish(report, f"{out_root.rstrip('/')}/quality_report")
     errors = report.where(F.col("status") == "error").count()
@@ -70,12 +78,7 @@ def weekly_refresh(spark: SparkSession, folder: str, out_root: str, config: Scor
 
 def _finished_dates(spark: SparkSession, root: str) -> set[dt.date]:
     path = f"{root.rstrip('/')}/_finished"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return set()
-    return {r["run_date"] for r in spark.read.parquet(path).select("run_date").collect()}
+    return {r["run_date"] for r in spark.read.parquet(path).select("run_date").collect()} if exists(spark, path) else set()
 
 
 def score_backfill(spark: SparkSession, folder: str, root: str, run_dates: Sequence[dt.date],

@@ -53,6 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def published_root(spark: SparkSession, folder: str) -> str:
     """The lasting folder for what is published from the tables of ``folder``, the same in every session of a cluster."""
     base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)

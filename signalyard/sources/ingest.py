@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalyard.schemas import OUTCOME_LOG_COLUMNS, RAW_TABLES, TABLE_SCHEMAS
+from signalyard.session import exists
 from signalyard.sources.marts import publish
 from signalyard.sources.tables import read_table
 
@@ -41,13 +42,6 @@ def raw_ingest(spark: SparkSession, folder: str, out_dir: str, tables: Sequence[
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def load_outcome_log(spark: SparkSession, path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Load the append-only outcome log as text, checking its header and that no row is lost.
 
@@ -57,7 +51,7 @@ def load_outcome_log(spark: SparkSession, path: str, out_dir: str, fmt: str = "p
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in OUTCOME_LOG_COLUMNS])
     target = f"{out_dir.rstrip('/')}/outcome_log"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         log = spark.createDataFrame([], schema)
     else:
         if fmt == "csv":

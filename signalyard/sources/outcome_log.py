@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from signalyard.config import DEFAULT_CONFIG, OUTCOMES, ScoringConfig
+from signalyard.schemas import OUTCOME_LOG_COLUMNS
+from signalyard.session import exists
 
 
 def review_requests(requests: DataFrame, scores: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -27,16 +30,27 @@ def review_requests(requests: DataFrame, scores: DataFrame, config: ScoringConfi
                     "run_date", note_clean.alias("note_clean"), "outcome", "is_test")
 
 
-def append_accepted(verdicts: DataFrame, log_path: str, rejects_path: str, logged_by: str = "outcome_append") -> None:
-    """Append accepted requests to the log with a new id and log time; write rejects with their reason.
+def appended_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The outcomes appended under ``root``, in the columns of the stored log; none if there was no append yet."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in OUTCOME_LOG_COLUMNS])
+    path = f"{root}/new_outcomes"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
-    Existing log rows are never read back or edited: the write is an append.
+
+def append_verdicts(verdicts: DataFrame, root: str, logged_by: str = "outcome_append") -> None:
+    """Append accepted requests to the log with a new id and log time, and write rejects with their reason.
+
+    The new id follows from the request's alone. Requests whose id is in the log already, from an earlier or stopped run, are
+    left out, so a rerun adds nothing. Log rows are never edited.
     """
-    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
-    accepted = verdicts.where(F.col("accepted")).select(
-        F.substring(F.sha2(F.concat_ws("|", F.col("request_id"), now), 256), 1, 16).alias("outcome_id"),
-        now.alias("logged_at_utc"), F.trim("organization_id").alias("organization_id"),
-        F.date_format("run_date", "yyyy-MM-dd").alias("run_date"), "outcome", F.col("note_clean").alias("note"),
-        F.coalesce(F.col("is_test").cast("string"), F.lit("False")).alias("is_test"), F.lit(logged_by).alias("logged_by"))
-    accepted.write.mode("append").parquet(log_path)
-    verdicts.where(~F.col("accepted")).write.mode("append").parquet(rejects_path)
+    spark = verdicts.sparkSession
+    new_id = F.substring(F.sha2(F.concat(F.lit("outcome request "), F.col("request_id")), 256), 1, 16)
+    accepted = verdicts.where(F.col("accepted")).dropDuplicates(["request_id"]).select(
+        new_id.alias("outcome_id"), F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("logged_at_utc"),
+        F.trim("organization_id").alias("organization_id"), F.date_format("run_date", "yyyy-MM-dd").alias("run_date"), "outcome",
+        F.col("note_clean").alias("note"), F.coalesce(F.col("is_test").cast("string"), F.lit("False")).alias("is_test"), F.lit(logged_by).alias("logged_by"))
+    accepted.join(appended_outcomes(spark, root), "outcome_id", "left_anti").write.mode("append").parquet(f"{root}/new_outcomes")
+    rejected, path = verdicts.where(~F.col("accepted")), f"{root}/rejected_outcomes"
+    if exists(spark, path):
+        rejected = rejected.join(spark.read.schema(verdicts.schema).parquet(path), "request_id", "left_anti")
+    rejected.write.mode("append").parquet(path)
