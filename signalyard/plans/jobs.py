@@ -22,7 +22,7 @@ from signalyard.operators import quality as Q
 from signalyard.operators import reports as R
 from signalyard.plans import brief, refresh
 from signalyard.plans.build import ScoreBuild
-from signalyard.session import published_root, scratch_path
+from signalyard.session import published_root
 from signalyard.sources import ingest, outcome_log
 from signalyard.sources.marts import is_published, publish, publish_csv, read_published
 from signalyard.streaming import clean_events as stream_clean
@@ -675,10 +675,13 @@ def weekly_brief(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_events_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean event log maintained from the event deliveries read as a stream."""
+    """The clean event log maintained from the event deliveries read as a stream.
+
+    A rerun over the same stored tables resumes the stream; changed ones start it anew.
+    """
     b = _build(spark, folder)
     return stream_clean.run_clean_events_stream(spark, f"{folder.rstrip('/')}/product_events.parquet*", b.users,
-                                                scratch_path(spark, "clean-events-stream"), b.config)
+                                                f"{published_root(spark, folder)}/clean_events_stream/{b.snapshot}", b.config)
 
 
 def latest_outcomes_stream(spark: SparkSession, folder: str) -> DataFrame:

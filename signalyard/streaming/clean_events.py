@@ -1,72 +1,47 @@
 """Keep the clean event log current as event deliveries stream in.
 
-Occurrence numbers are per user, so a late or repeated delivery can change only its
-own user's rows. The maintained state (deduplicated events) and the clean table are
-partitioned by a hash bucket of the user id; each micro-batch recomputes only the
-buckets its users fall in and replaces those partitions. Replaying a batch after a
-failure gives the same partitions, so the sink is idempotent; the stream's
-checkpoint records progress so a restart resumes without loss or double counting.
+Spark keeps the best copy of every event as streaming state, keyed by event id. A batch of deliveries looks up only its own
+events there and appends their best copies to a log, so it costs what it brings, however long the history is. A copy replaces
+another only if it is better by the same order as in a batch run. So the best row of an event in the log is the current
+one, whatever the split into batches, and a batch that is repeated after a failure changes nothing.
+
+Occurrence numbers depend on all events of a user, and one late event can change many of them. They are therefore given
+once, when the table is brought up to date with the log, and not in every batch.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG, ScoringConfig
 from signalyard.operators import cleaning as C
 from signalyard.schemas import TABLE_SCHEMAS
+from signalyard.sources.marts import publish
 
-BUCKETS = 64
-
-
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+#: Keeps the state of a long history on the executors' disks and not in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def apply_batch(batch: DataFrame, users: DataFrame, root: str, config: ScoringConfig = DEFAULT_CONFIG,
-                buckets: int = BUCKETS) -> None:
-    """Fold one batch of delivered events into the state and the clean table under ``root``."""
-    spark = batch.sparkSession
-    state_path, clean_path = f"{root}/state", f"{root}/clean_events"
-    batch = batch.select(*C.EVENT_COLUMNS).withColumn("user_bucket", _bucket("user_id", buckets))
-    touched = [r["user_bucket"] for r in batch.select("user_bucket").distinct().collect()]
-    if not touched:
-        return
-    rows = batch
-    if _exists(spark, state_path):
-        old = spark.read.parquet(state_path).where(F.col("user_bucket").isin(*touched))
-        rows = rows.unionByName(old.select(*C.EVENT_COLUMNS, "user_bucket"))
-    staged = C.stage_events(rows.drop("user_bucket")).withColumn("user_bucket", _bucket("user_id", buckets))
-    scratch = f"{root}/_batches/{uuid.uuid4().hex}"
-    staged.write.parquet(f"{scratch}/state")
-    staged = spark.read.parquet(f"{scratch}/state")
-    clean = C.clean_events(C.flag_events(staged.drop("user_bucket"), users, config)).withColumn(
-        "user_bucket", _bucket("user_id", buckets))
-    clean.write.parquet(f"{scratch}/clean")
-    for src, dst in ((f"{scratch}/state", state_path), (f"{scratch}/clean", clean_path)):
-        (spark.read.parquet(src).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("user_bucket").parquet(dst))
+def follow_deliveries(spark: SparkSession, events_path: str, root: str, files_per_batch: int = 1) -> None:
+    """Take in every delivered event file that ``root`` has not seen yet."""
+    deliveries = (spark.readStream.schema(TABLE_SCHEMAS["product_events"])
+                  .option("maxFilesPerTrigger", files_per_batch).parquet(events_path))
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_STORE)  # read when the query starts
+    query = (C.stage_events(deliveries).writeStream.outputMode("update")
+             .foreachBatch(lambda changed, _: changed.write.mode("append").parquet(f"{root}/events"))
+             .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
+    spark.conf.set(setting, before)
+    query.awaitTermination()
 
 
 def run_clean_events_stream(spark: SparkSession, events_path: str, users: DataFrame, root: str,
                             config: ScoringConfig = DEFAULT_CONFIG, files_per_batch: int = 1) -> DataFrame:
-    """Process every delivered event file available now, then return the maintained clean table."""
-    stream = (spark.readStream.schema(TABLE_SCHEMAS["product_events"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(events_path))
-    query = (stream.writeStream.foreachBatch(lambda df, _: apply_batch(df, users, root, config))
-             .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return read_clean_events(spark, root)
-
+    """Take in all new deliveries, then bring the clean event table under ``root`` up to date and return it.
 
-def read_clean_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/clean_events").select(*C.CLEAN_EVENT_COLUMNS)
+    A run that was stopped goes on where it was. The table equals the one that a batch run makes of all deliveries.
+    """
+    follow_deliveries(spark, events_path, root, files_per_batch)
+    log = spark.read.schema(TABLE_SCHEMAS["product_events"]).parquet(f"{root}/events")
+    return publish(C.clean_events(C.flag_events(C.stage_events(log), users, config)), f"{root}/clean_events")

@@ -1,17 +1,31 @@
-"""The streamed clean event log equals the batch one whatever the batch split."""
+"""The streamed clean event log equals the batch one, whatever the batches and stops. All deliveries here are made up for the test."""
 
-from pyspark.sql import functions as F
+import random
 
-from signalyard.plans.build import ScoreBuild
-from signalyard.streaming.clean_events import apply_batch, read_clean_events
+from signalyard.operators import cleaning as C
+from signalyard.schemas import TABLE_SCHEMAS
+from signalyard.streaming.clean_events import follow_deliveries, run_clean_events_stream
 
+from frames import event, ts
 
-def test_batch_splits_agree(spark, data_dir, tmp_path):
-    folder = f"{data_dir}/sf0.001"
-    build = ScoreBuild.open(spark, folder)
-    want = {tuple(r) for r in build.clean_events.collect()}
-    raw = build.tables.product_events.withColumn("_k", F.abs(F.xxhash64("event_id", "project_id")) % 3)
-    for k in range(3):
-        apply_batch(raw.where(F.col("_k") == k).drop("_k"), build.users, str(tmp_path / "split"), buckets=4)
-    got = {tuple(r) for r in read_clean_events(spark, str(tmp_path / "split")).collect()}
-    assert got == want
+
+def test_copies_late_events_and_stops(spark, tmp_path):
+    rng = random.Random(3)
+    names = ["start_trial", "signup", "run_test", "Run_Test", None]
+    rows = [event(f"e{i}", f"u{rng.randrange(12)}", rng.choice(["org_1", None]), rng.choice(names), ts(f"2026-08-{rng.randrange(1, 31):02d}")) for i in range(300)]
+    for row in rng.choices(rows, k=150):  # later copies: without a project, of another user or name, or the same
+        rows.append((row[0], rng.choice([row[1], "u1", None]), row[2], rng.choice([row[3], "start_trial"]), row[4], rng.choice([None, "prj_0", "prj_1"]), *row[6:]))
+    users = spark.createDataFrame([(f"u{i}", f"org_{i % 3}", None, None, None, None) for i in range(12)], TABLE_SCHEMAS["users"])
+    frame = lambda part: spark.createDataFrame(part, TABLE_SCHEMAS["product_events"])
+    deliver = lambda k: frame(rows[k::4]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    root = str(tmp_path / "state")
+    deliver(0)
+    first = {tuple(r) for r in run_clean_events_stream(spark, f"{tmp_path}/in", users, root).collect()}
+    assert first == {tuple(r) for r in C.clean_events(C.flag_events(C.stage_events(frame(rows[0::4])), users)).collect()}
+    deliver(1)
+    follow_deliveries(spark, f"{tmp_path}/in", root)  # as if stopped before the table was brought up to date
+    deliver(2)
+    deliver(3)
+    again = run_clean_events_stream(spark, f"{tmp_path}/in", users, root).collect()
+    want = C.clean_events(C.flag_events(C.stage_events(frame(rows)), users)).collect()
+    assert sorted(map(str, again)) == sorted(map(str, want)) and len({r["event_id"] for r in again}) == len(again) > 50
