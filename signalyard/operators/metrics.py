@@ -202,6 +202,9 @@ def org_metrics_by_signal(scores: DataFrame, reasons: DataFrame) -> DataFrame:
 
 # ---- named-metric requests
 
+#: Views with several rows for an organization and run date, by which organizations can be grouped.
+CHILD_VIEWS = ("user_scores", "signal_reasons", "outcomes")
+
 FILTER_OPERATORS = ("equals", "notEquals", "contains", "gt", "gte", "lt", "lte", "set", "notSet",
                     "inDateRange", "beforeDate", "afterDate")
 
@@ -226,7 +229,7 @@ def _split(member: str) -> tuple[str, str]:
     return view, name
 
 
-def _filter_expr(col: Column, f: MetricFilter, is_time: bool) -> Column:
+def _filter_expr(col: Column, f: MetricFilter) -> Column:
     op, vals = f.operator, list(f.values)
     if op not in FILTER_OPERATORS:
         raise MetricRequestError(f"unknown filter operator {op!r}")
@@ -249,12 +252,12 @@ def _filter_expr(col: Column, f: MetricFilter, is_time: bool) -> Column:
     if op in ("gt", "gte", "lt", "lte"):
         v = vals[0]
         return {"gt": col > v, "gte": col >= v, "lt": col < v, "lte": col <= v}[op]
-    day = F.to_date(col)
+    # whole days as bounds on the column itself, which reach the scan
+    first, last = (dt.date.fromisoformat(str(x)[:10]) for x in (vals[0], vals[-1]))
+    after_last = F.lit(last + dt.timedelta(1))
     if op == "inDateRange":
-        lo, hi = (dt.date.fromisoformat(str(x)[:10]) for x in (vals[0], vals[-1]))
-        return day.between(F.lit(lo), F.lit(hi))
-    d = F.lit(dt.date.fromisoformat(str(vals[0])[:10]))
-    return day < d if op == "beforeDate" else day > d
+        return (col >= F.lit(first)) & (col < after_last)
+    return col < F.lit(first) if op == "beforeDate" else col >= after_last
 
 
 def metric_query(marts: Mapping[str, DataFrame], measures: Sequence[str], dimensions: Sequence[str] = (),
@@ -266,8 +269,10 @@ def metric_query(marts: Mapping[str, DataFrame], measures: Sequence[str], dimens
     ``marts`` maps view name to its DataFrame (org_scores, user_scores, events,
     signal_reasons, outcomes). Measures must come from one view; dimensions may be
     that view's own or, for user_scores and signal_reasons, the parent org_scores
-    view's (a many-to-one join on organization and run date). Snapshot views are
-    pinned to the latest run date unless a run_date member is used anywhere.
+    view's (a many-to-one join on organization and run date). Measures of org_scores may
+    be grouped and filtered by the members of one child view; each organization then counts once
+    in every group that one of its child rows is in. Filters on measures apply to the groups, whether or
+    not the measure is asked for. Snapshot views are pinned to the latest run date unless a run_date member is used anywhere.
     """
     catalogue = views()
     if not measures:
@@ -285,7 +290,7 @@ def metric_query(marts: Mapping[str, DataFrame], measures: Sequence[str], dimens
     df = marts[view_name]
     parent_ok = view_name in ("user_scores", "signal_reasons")
     members = list(dimensions) + [f.member for f in filters] + ([time_dimension] if time_dimension else [])
-    used_parent = False
+    used_parent, child = False, None
     for member in members:
         v, name = _split(member)
         if v == view_name:
@@ -295,6 +300,10 @@ def metric_query(marts: Mapping[str, DataFrame], measures: Sequence[str], dimens
             if name not in catalogue["org_scores"].dimensions:
                 raise MetricRequestError(f"unknown member {member!r}")
             used_parent = True
+        elif view_name == "org_scores" and v in CHILD_VIEWS and child in (None, v):
+            if name not in catalogue[v].dimensions:
+                raise MetricRequestError(f"unknown member {member!r}")
+            child = v
         else:
             raise MetricRequestError(f"member {member!r} cannot be combined with view {view_name!r}")
     if used_parent:
@@ -303,9 +312,19 @@ def metric_query(marts: Mapping[str, DataFrame], measures: Sequence[str], dimens
         df = df.join(parent, (F.col("organization_id") == F.col("org_scores__organization_id"))
                      & (F.col("run_date") == F.col("org_scores__run_date")), "left")
 
+    if child:
+        own = [f for f in filters if _split(f.member)[0] == child]
+        filters = [f for f in filters if f not in own]
+        rows = marts[child]
+        for f in own:
+            rows = rows.where(_filter_expr(F.col(_split(f.member)[1]), f))
+        used = {_split(m)[1] for m in [*dimensions, *([time_dimension] if time_dimension else [])] if _split(m)[0] == child}
+        groups = rows.select(*[F.col(c).alias(f"{child}__{c}") for c in sorted(used | {"organization_id", "run_date"})]).distinct()
+        df = df.join(groups, (F.col("organization_id") == F.col(f"{child}__organization_id")) & (F.col("run_date") == F.col(f"{child}__run_date")))
+
     def column_of(member: str) -> Column:
         v, name = _split(member)
-        return F.col(name) if v == view_name else F.col(f"org_scores__{name}")
+        return F.col(name) if v == view_name else F.col(f"{v}__{name}")
 
     uses_run_date = any(_split(m)[1] == "run_date" for m in members)
     if pin_latest and view.snapshot and not uses_run_date:
@@ -318,8 +337,7 @@ def metric_query(marts: Mapping[str, DataFrame], measures: Sequence[str], dimens
         if v == view_name and name in view.measures:
             measure_filters.append(f)
             continue
-        is_time = name in (view.times if v == view_name else catalogue["org_scores"].times)
-        df = df.where(_filter_expr(column_of(f.member), f, is_time))
+        df = df.where(_filter_expr(column_of(f.member), f))
 
     group_cols = []
     for d in dimensions:
@@ -329,14 +347,16 @@ def metric_query(marts: Mapping[str, DataFrame], measures: Sequence[str], dimens
         group_cols.append(column_of(d).alias(d.replace(".", "__")))
     if time_dimension:
         v, name = _split(time_dimension)
-        times = view.times if v == view_name else catalogue["org_scores"].times
+        times = catalogue[v].times
         if name not in times:
             raise MetricRequestError(f"{time_dimension!r} is not a time dimension")
         group_cols.append(time_bucket(column_of(time_dimension), granularity)
                           .alias(time_dimension.replace(".", "__") + "__" + granularity))
-    out = df.groupBy(*group_cols).agg(*[view.measures[_split(m)[1]].alias(m.replace(".", "__")) for m in measures])
+    hidden = [f.member for f in measure_filters if f.member not in measures]
+    out = df.groupBy(*group_cols).agg(*[view.measures[_split(m)[1]].alias(m.replace(".", "__")) for m in dict.fromkeys([*measures, *hidden])])
     for f in measure_filters:
-        out = out.where(_filter_expr(F.col(f.member.replace(".", "__")), f, False))
+        out = out.where(_filter_expr(F.col(f.member.replace(".", "__")), f))
+    out = out.drop(*[m.replace(".", "__") for m in hidden])
     sort = [F.col(c.replace(".", "__")).asc_nulls_last() if asc else F.col(c.replace(".", "__")).desc_nulls_last()
             for c, asc in order]
     if time_dimension and not sort:

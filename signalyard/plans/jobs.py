@@ -428,14 +428,16 @@ def outcome_accounting_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """The served outcome metrics (through a named-metric request) against the direct aggregate."""
-    b = _build(spark, folder)
-    served = M.metric_query(serving_marts(b), measures=[f"outcomes.{m}" for m in (
-        "scored_orgs", "pqa_orgs", "called_orgs", "called_pqas", "reached_orgs", "meetings_booked", "meeting_rate")],
-        dimensions=["outcomes.run_date", "outcomes.quadrant"])
-    served = served.select(*[F.col(c).alias(c.split("__", 1)[1]) for c in served.columns])
-    direct = M.outcome_metrics(b.org_outcomes)
-    return Q.reconcile(served, direct, ["run_date", "quadrant"])
+    """The outcome metrics that the published mart gives against those computed from the tables now.
+
+    The mart is published first if it never was.
+    """
+    b = _build(spark, folder)
+    path = f"{published_root(spark, folder)}/marts/org_outcomes"
+    if not is_published(spark, path):
+        org_outcomes(spark, folder)
+    served = read_published(spark, path, b.org_outcomes.schema, by_date=True)
+    return Q.reconcile(M.outcome_metrics(served), M.outcome_metrics(b.org_outcomes), ["run_date", "quadrant"])
 
 
 def quality_checks(b: ScoreBuild) -> dict:
