@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.frames import materialize
@@ -17,7 +17,13 @@ SHINGLE_WORDS = 5
 #: Documents link when the percentage of shared n-grams in all their n-grams is at least this.
 LEAST_PERCENT = 80
 #: Fragments of the n-gram order in which the overlap of a pair is counted.
-PAIR_FRAGMENTS = 16
+PAIR_FRAGMENTS = 4
+#: N-grams that a task holds at once; the n-gram order is cut into as many fragments as that takes.
+FRAGMENT_NGRAMS = 4_000_000
+#: Lists of up to this many sets are compared pair by pair.
+SHORT = 4
+#: Rounds in which longer lists are split by what their sets differ in.
+ROUNDS = 8
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -72,96 +78,155 @@ def _cutter(fragments: int):
                 order = np.argsort(fragment, kind="stable")
                 hashes, owner, fragment = hashes[order], owner[order], fragment[order]
                 new = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(fragment, prepend=-1))
-                counts, nodes = np.diff(new, append=len(hashes)).astype(np.uint32), prints[owner[new]]
+                counts = np.diff(new, append=len(hashes)).astype(np.uint32)
+                nodes, sizes = prints[owner[new]], np.diff(ends)[owner[new]].astype(np.uint32)
                 used, at = np.unique(fragment, return_index=True)
                 run = np.searchsorted(new, at).tolist() + [len(new)]
                 at = at.tolist() + [len(hashes)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(used.astype(np.int32)),
-                    pa.array([nodes[a:b].tobytes() for a, b in zip(run, run[1:])], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for a, b in zip(run, run[1:])], pa.binary()),
-                    pa.array([hashes[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())], ["fragment", "nodes", "counts", "hashes"])
+                pack = lambda values, cuts: pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pack(nodes, run), pack(sizes, run), pack(counts, run), pack(hashes, at)],
+                                                 ["part", "nodes", "sizes", "counts", "hashes"])
 
     return cut
 
 
-def _shared(batches: Batches) -> Batches:
-    """For one whole fragment: each document's n-grams that others have too, with the number of documents that have them."""
-    parts: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)]]
+def _columns(batches: Batches, *kinds: type) -> list[np.ndarray]:
+    """All rows' packed numbers, a long array for each column after the first."""
+    parts: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in kinds]
     for batch in batches:
-        for kind, column, found in zip((np.uint64, np.uint32, np.uint64), batch.columns[1:], parts):
+        for kind, column, found in zip(kinds, batch.columns[1:], parts):
             found += [np.frombuffer(x, kind) for x in column.to_pylist()]
-    nodes, counts, hashes = map(np.concatenate, parts)
-    del parts
-    nodes = np.repeat(nodes, counts)
-    for twice in range(2):  # first by occurrences, which leaves few; then, without repeated sets, by documents
-        order = np.argsort(hashes, kind="stable") if not twice else np.lexsort((nodes, hashes))
-        hashes, nodes = hashes[order], nodes[order]
-        if twice and len(hashes):
-            own = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (nodes[1:] != nodes[:-1])])
-            hashes, nodes = hashes[own], nodes[own]
-        new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
-        frequency = np.repeat(np.diff(new, append=len(hashes)), np.diff(new, append=len(hashes)))
-        kept = frequency > 1
-        hashes, nodes, frequency = hashes[kept], nodes[kept], frequency[kept]
-    order = np.argsort(nodes, kind="stable")
-    hashes, nodes, frequency = hashes[order], nodes[order], frequency[order]
-    for first in range(0, len(nodes), 1 << 20):
-        part = slice(first, first + (1 << 20))
-        new = np.flatnonzero(np.concatenate([[True], nodes[part][1:] != nodes[part][:-1]]))
-        ends = pa.array(np.append(new, len(nodes[part])), pa.int32())
-        yield pa.RecordBatch.from_arrays([_signed(nodes[part][new]), pa.ListArray.from_arrays(ends, _signed(hashes[part])),
-                                          pa.ListArray.from_arrays(ends, pa.array(frequency[part]))], ["node", "hashes", "frequency"])
-
-
-def _may_link(overlap: Column, n: Column, m: Column) -> Column:
-    """Whether sets of sizes n and m with that overlap (or a bound on it) are similar enough."""
-    return 100 * overlap >= LEAST_PERCENT * (n + m - overlap)
-
-
-def _linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """The pairs (a, b, n, m) that link. Their overlap is counted in each fragment apart and summed per pair."""
-    of = lambda side: segments.select(F.col("node").alias(side), "fragment", F.col("hashes").alias(f"{side}_hashes"))
+    return [np.concatenate(part) for part in parts]
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins in sorted columns."""
+    changed = np.zeros(max(0, len(columns[0]) - 1), bool)
+    for column in columns:
+        changed |= column[1:] != column[:-1]
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(columns[0])), bool), changed]))
+
+
+def _sharer(groups: int):
+    """For one whole fragment: the n-grams that several sets have, with their number of sets, packed by groups of sets."""
+
+    def share(batches: Batches) -> Batches:
+        nodes, sizes, counts, hashes = _columns(batches, np.uint64, np.uint32, np.uint32, np.uint64)
+        known, at = np.unique(nodes, return_index=True)
+        sizes = sizes[at]
+        nodes = np.repeat(np.searchsorted(known, nodes).astype(np.uint32), counts)
+        for twice in range(2):  # first by occurrences, which leaves few; then, without repeated sets, by sets
+            order = np.argsort(hashes, kind="stable") if not twice else np.lexsort((nodes, hashes))
+            hashes, nodes = hashes[order], nodes[order]
+            if twice:
+                own = _starts(hashes, nodes)
+                hashes, nodes = hashes[own], nodes[own]
+            new = _starts(hashes)
+            frequency = np.repeat(np.diff(new, append=len(hashes)), np.diff(new, append=len(hashes)))
+            kept = frequency > 1
+            hashes, nodes, frequency = hashes[kept], nodes[kept], frequency[kept].astype(np.uint32)
+        order = np.argsort(nodes, kind="stable")
+        hashes, nodes, frequency = hashes[order], nodes[order], frequency[order]
+        group = ((known[nodes] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
+        new = _starts(group)
+        for first, last in zip(new.tolist(), new.tolist()[1:] + [len(group)]):
+            packed = (known[nodes[first:last]], sizes[nodes[first:last]], frequency[first:last], hashes[first:last])
+            yield pa.RecordBatch.from_arrays([pa.array(group[first:first + 1]), *[pa.array([x.tobytes()], pa.binary()) for x in packed]],
+                                             ["part", "nodes", "sizes", "frequencies", "hashes"])
+
+    return share
+
+
+def _able(batches: Batches) -> Batches:
+    """For one whole group of sets: those with enough shared n-grams to link at all, their prefix and all shared n-grams by fragment."""
+    nodes, sizes, frequency, hashes = _columns(batches, np.uint64, np.uint32, np.uint32, np.uint64)
+    order = np.lexsort((hashes, frequency, nodes))  # the order of the prefix filter: by number of sets, then by hash
+    nodes, sizes, hashes = nodes[order], sizes[order].astype(np.int64), hashes[order]
+    new = _starts(nodes)
+    shared = np.diff(new, append=len(nodes))
+    for first, count in zip(new.tolist(), shared.tolist()):
+        size = int(sizes[first])
+        if 100 * count >= LEAST_PERCENT * size:
+            own = hashes[first:first + count]
+            part = np.argsort(own % np.uint64(PAIR_FRAGMENTS), kind="stable")
+            ends = np.searchsorted((own % np.uint64(PAIR_FRAGMENTS))[part], np.arange(PAIR_FRAGMENTS + 1))
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(own[part]))
+            # n-grams of one set only come first in the order, and take up places of the prefix
+            rare = own[:max(0, size * (100 - LEAST_PERCENT) // 100 + 1 - (size - count))]
+            yield pa.RecordBatch.from_arrays([_signed(nodes[first:first + 1]), pa.array([size]), pa.array([count]),
+                                              pa.ListArray.from_arrays(pa.array([0, len(rare)], pa.int32()), _signed(rare)),
+                                              pa.ListArray.from_arrays(pa.array([0, PAIR_FRAGMENTS], pa.int32()), parts)], ["node", "n", "s", "rare", "parts"])
+
+
+def _links_of(measured: DataFrame) -> DataFrame:
+    return measured.where(100 * F.col("overlap") >= LEAST_PERCENT * (F.col("n") + F.col("m") - F.col("overlap"))).select("a", "b")
+
+
+def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The overlap of each pair (a, b, n, m). It is counted in each fragment of the n-gram order apart and summed per pair."""
+    of = lambda side: sets.select(F.col("node").alias(side), F.posexplode("parts").alias("fragment", f"{side}_hashes"))
     partial = pairs.join(of("a"), "a").join(of("b"), ["b", "fragment"]).select(
         "a", "b", "n", "m", F.size(F.array_intersect("a_hashes", "b_hashes")).alias("overlap"))
-    return partial.groupBy("a", "b", "n", "m").agg(F.sum("overlap").alias("overlap")).where(
-        _may_link(F.col("overlap"), F.col("n"), F.col("m"))).select("a", "b")
+    return partial.groupBy("a", "b", "n", "m").agg(F.sum("overlap").alias("overlap"))
 
 
-def _links(shared: DataFrame, sets: DataFrame) -> DataFrame:
+def _differences(far: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For sets held against a hub (a, b, n, m, own, overlap): links that follow at once, and lists of differences for all others.
+
+    Let a set lack l of the hub's m n-grams and have e besides, w = 5 l + 4 e, and let ``own`` n-grams of the hub be in no other set.
+    Two sets have a Jaccard similarity of 0.8 exactly if 9 times their common differences, besides those ``own``, are at least
+    w + w' - m - 9 own. So a set is near the hub if w <= m, and two near sets are connected. Where the bound is 0 or less, both link:
+    the set nearest to the hub then connects all such pairs. Otherwise they share a difference among the first few of both, in any
+    fixed order: "index" for the one with the smaller w, "probe" for the other, which cannot be near.
+    """
+    placed = far.withColumn("w", 5 * (F.col("m") - F.col("overlap")) + 4 * (F.col("n") - F.col("overlap")))
+    nearest = placed.groupBy("b").agg(F.min(F.struct("w", "a")).alias("least"))
+    at_once = placed.join(nearest, "b").where("a != least.a AND w + least.w <= m + 9 * own").select("a", F.col("least.a").alias("b"))
+    flat = lambda side: sets.select(F.col("node").alias(side), F.flatten("parts").alias(f"{side}_hashes"))
+    both = placed.join(flat("a"), "a").join(flat("b"), "b")
+    keys = lambda x, y, kind: F.transform(F.array_sort(F.array_except(x, y)), lambda h: F.xxhash64("b", F.lit(kind), h))
+    tokens = both.select("a", "n", "w", "m", "own", F.concat(keys("a_hashes", "b_hashes", 1), keys("b_hashes", "a_hashes", 2)).alias("tokens"))
+    least = lambda bound, by: F.greatest(F.lit(1), F.ceil(bound / by))
+    index = F.size("tokens") + 1 - least(F.col("w") + F.greatest(F.col("w") - F.col("m"), F.lit(1)) - 9 * F.col("own"), 9)
+    probe = F.when(F.col("w") > F.col("m"), F.size("tokens") + 1 - least(F.col("w") - F.col("m") - 4 * F.col("own"), 5)).otherwise(0)
+    cut = tokens.withColumns({"index": index, "probe": probe}).withColumn("tokens", F.slice("tokens", F.lit(1), F.greatest("index", "probe", F.lit(0)).cast("int")))
+    return at_once, cut.select(F.col("a").alias("node"), "n", F.posexplode("tokens").alias("place", "key"), "index", "probe").select(
+        "key", "node", "n", (F.col("place") < F.col("index")).alias("index"), (F.col("place") < F.col("probe")).alias("probe"))
+
+
+def _links(sets: DataFrame) -> DataFrame:
     """Links that connect exactly the sets that the similarity join connects: a, b.
 
-    Only sets with enough shared n-grams can link. Two that link have one in common among their rarest (prefix filter). So
-    for each such n-gram every set is first held against one hub, the set with the fewest n-grams of its own. What that connects
-    needs no more comparisons; all other pairs that share such an n-gram across components are then held against each other.
+    Two sets that link have an n-gram in common among the first of both (prefix filter), so the sets are listed by those. In a
+    short list all are compared. In a long one each is held against one hub, the set with the fewest n-grams of its own; sets
+    that are not near the hub can only link with others that differ from it in the same way, so the next round lists the sets
+    by their differences. What is left after ROUNDS, which no data has yet needed, is compared pair by pair.
     """
-    able = (shared.groupBy("node").agg(F.sum(F.size("hashes")).alias("s")).join(sets, "node")
-            .where(100 * F.col("s") >= LEAST_PERCENT * F.col("n")))
-    grams = materialize(shared.join(able, "node").select(
-        "node", "n", "s", F.explode(F.arrays_zip("frequency", "hashes")).alias("gram")).select("node", "n", "s", "gram.*"), "able-sets")
-    segments = materialize(grams.groupBy("node", F.pmod("hashes", F.lit(PAIR_FRAGMENTS)).alias("fragment"))
-                           .agg(F.collect_list("hashes").alias("hashes")), "segments")
-    # The n-grams of one set only come first in the order by frequency, and take up n - s places of the prefix.
-    prefix = (F.floor(F.col("n") * (100 - LEAST_PERCENT) / 100) + 1 - (F.col("n") - F.col("s"))).cast("int")
-    ranked = grams.groupBy("node", "n", "s").agg(F.sort_array(F.collect_list(F.struct("frequency", "hashes"))).alias("grams"))
-    rare = materialize(ranked.where(prefix > 0).select("node", "n", "s", F.explode(F.slice("grams", F.lit(1), prefix)["hashes"]).alias("gram")), "rare-grams")
-
-    hubs = rare.groupBy("gram").agg(F.min(F.struct((F.col("n") - F.col("s")).alias("own"), "node", "n", "s")).alias("hub"))
-    bound = lambda s, t, n, m: _may_link(F.least(s, t), n, m)
-    pairs = rare.join(hubs, "gram").where("node != hub.node").where(
-        bound(F.col("s"), F.col("hub.s"), F.col("n"), F.col("hub.n"))).select(
-        F.col("node").alias("a"), F.col("hub.node").alias("b"), "n", F.col("hub.n").alias("m")).distinct()
-    links = materialize(_linked(pairs, segments), "hub-links")
-
-    groups = connected_components(links)
-    placed = rare.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
-    placed = materialize(placed.join(mixed, "gram"), "mixed-grams")
-    other = placed.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "s", "component")])
-    across = placed.join(other, "gram").where("component < component_b").where(
-        bound(F.col("s"), F.col("s_b"), F.col("n"), F.col("n_b"))).select(
-        F.col("node").alias("a"), F.col("node_b").alias("b"), "n", F.col("n_b").alias("m")).distinct()
-    return links.unionByName(_linked(across, segments))
+    own = sets.select("node", (F.col("n") - F.col("s")).alias("own"))
+    lists = sets.select("node", "n", (F.col("n") - F.col("s")).alias("own"), F.posexplode("rare").alias("place", "key")).select(
+        "key", "node", "n", (F.col("place") < F.floor(F.col("n") / 9) + 1 - F.col("own")).alias("index"), F.lit(True).alias("probe"))
+    links = None
+    for number in range(ROUNDS + 1):
+        lists = materialize(lists.join(own, "node"), "lists")
+        hubs = lists.groupBy("key").agg(F.count("*").alias("size"), F.min(F.struct("own", "node", "n")).alias("hub"),
+                                        F.bool_or("index").alias("any_index"), F.bool_or("probe").alias("any_probe"))
+        lists = materialize(lists.join(hubs.where("size > 1 AND any_index AND any_probe").select("key", "size", "hub"), "key"), "lists")
+        if lists.isEmpty():
+            break
+        short = lists.where(F.col("size") <= (SHORT if number < ROUNDS else 2 ** 62))
+        other = short.select("key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("index").alias("index_b"), F.col("probe").alias("probe_b"))
+        pairs = short.withColumnRenamed("node", "a").join(other, "key").where("a < b AND (index AND probe_b OR index_b AND probe)").select("a", "b", "n", "m")
+        long = lists.where((F.col("size") > SHORT) & F.lit(number < ROUNDS)).where("node != hub.node").select(
+            "key", F.col("node").alias("a"), F.col("hub.node").alias("b"), "n", F.col("hub.n").alias("m"), F.col("hub.own").alias("own"))
+        measured = materialize(_measure(pairs.unionByName(long.select("a", "b", "n", "m")).distinct(), sets), "overlaps")
+        found = _links_of(measured)
+        held = long.join(measured.select("a", "b", "overlap"), ["a", "b"])
+        not_near = held.where(9 * F.col("overlap") < 4 * (F.col("n") + F.col("m"))).select("key").distinct()
+        at_once, lists = _differences(materialize(held.join(not_near, "key").drop("key").distinct(), "held"), sets)
+        found = found.unionByName(at_once)
+        links = found if links is None else links.unionByName(found)
+        lists = lists.groupBy("key", "node", "n").agg(F.bool_or("index").alias("index"), F.bool_or("probe").alias("probe"))
+    return links if links is not None else sets.select(F.col("node").alias("a"), F.col("node").alias("b"))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -179,12 +244,13 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("binary")
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text)
                        .mapInArrow(_describe, "row long, doc_id long, n long, node long"), "shingle-counts")
-    sets = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"))
-    fragments = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shared = materialize(docs.select(text).mapInArrow(_cutter(fragments), "fragment int, nodes binary, counts binary, hashes binary")
-                         .repartitionById(fragments, "fragment")
-                         .mapInArrow(_shared, "node long, hashes array<long>, frequency array<long>"), "shared-shingles")
-    groups = connected_components(_links(shared, sets))
+    ngrams = rows.agg(F.sum("n")).first()[0] or 0
+    fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-ngrams // FRAGMENT_NGRAMS))
+    packed = "part int, nodes binary, sizes binary, {} binary, hashes binary"
+    sets = materialize(docs.select(text).mapInArrow(_cutter(fragments), packed.format("counts")).repartitionById(fragments, "part")
+                       .mapInArrow(_sharer(fragments), packed.format("frequencies")).repartitionById(fragments, "part")
+                       .mapInArrow(_able, "node long, n long, s long, rare array<long>, parts array<array<long>>"), "sets")
+    groups = connected_components(_links(sets))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
     firsts = rows.where("n > 0").groupBy("node").agg(first).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     of_group = firsts.groupBy("component").agg(F.min("first").alias("first"))
