@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.frames import materialize
@@ -20,7 +20,7 @@ LEAST_PERCENT = 80
 PAIR_FRAGMENTS = 4
 #: N-grams that a task holds at once; the n-gram order is cut into as many fragments as that takes.
 FRAGMENT_NGRAMS = 4_000_000
-#: Lists of up to this many sets are compared pair by pair.
+#: Lists of up to this many sets are compared pair by pair; eight times as many in each further round.
 SHORT = 4
 #: Rounds in which longer lists are split by what their sets differ in.
 ROUNDS = 8
@@ -198,9 +198,10 @@ def _links(sets: DataFrame) -> DataFrame:
     """Links that connect exactly the sets that the similarity join connects: a, b.
 
     Two sets that link have an n-gram in common among the first of both (prefix filter), so the sets are listed by those. In a
-    short list all are compared. In a long one each is held against one hub, the set with the fewest n-grams of its own; sets
+    short list all are compared. In a long one each is held against one hub, a set with few n-grams of its own; sets
     that are not near the hub can only link with others that differ from it in the same way, so the next round lists the sets
-    by their differences. What is left after ROUNDS, which no data has yet needed, is compared pair by pair.
+    by their differences. Lists that have sets in common share a hub, so that a set is held against few of them. What is left after
+    ROUNDS, which no data has yet needed, is compared pair by pair.
     """
     own = sets.select("node", (F.col("n") - F.col("s")).alias("own"))
     lists = sets.select("node", "n", (F.col("n") - F.col("s")).alias("own"), F.posexplode("rare").alias("place", "key")).select(
@@ -213,10 +214,15 @@ def _links(sets: DataFrame) -> DataFrame:
         lists = materialize(lists.join(hubs.where("size > 1 AND any_index AND any_probe").select("key", "size", "hub"), "key"), "lists")
         if lists.isEmpty():
             break
-        short = lists.where(F.col("size") <= (SHORT if number < ROUNDS else 2 ** 62))
+        most = SHORT * 8 ** number if number < ROUNDS else 2 ** 62
+        short, long = lists.where(F.col("size") <= most), lists.where(F.col("size") > most)
         other = short.select("key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("index").alias("index_b"), F.col("probe").alias("probe_b"))
         pairs = short.withColumnRenamed("node", "a").join(other, "key").where("a < b AND (index AND probe_b OR index_b AND probe)").select("a", "b", "n", "m")
-        long = lists.where((F.col("size") > SHORT) & F.lit(number < ROUNDS)).where("node != hub.node").select(
+        for _ in range(2):
+            nearby = long.groupBy("node").agg(F.min("hub").alias("hub"))
+            shared = long.drop("hub").join(nearby, "node").groupBy("key").agg(F.min("hub").alias("hub"))
+            long = materialize(long.drop("hub").join(shared, "key"), "lists")
+        long = long.where("node != hub.node").select(
             "key", F.col("node").alias("a"), F.col("hub.node").alias("b"), "n", F.col("hub.n").alias("m"), F.col("hub.own").alias("own"))
         measured = materialize(_measure(pairs.unionByName(long.select("a", "b", "n", "m")).distinct(), sets), "overlaps")
         found = _links_of(measured)
@@ -229,12 +235,12 @@ def _links(sets: DataFrame) -> DataFrame:
     return links if links is not None else sets.select(F.col("node").alias("a"), F.col("node").alias("b"))
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
+def near_copy_groups(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """One row per row of ``docs`` (a stored table): row, doc_id, n_shingles, component_id, first_row.
 
     Documents link when their sets of distinct 5-word n-grams (A-Z lower-cased) have a Jaccard similarity of ``LEAST_PERCENT``
     or more; ``component_id`` is the smallest doc_id that links reach and ``first_row`` the row that bears it (the
-    first such row if ids repeat). ``row`` is ``monotonically_increasing_id`` over ``docs``. Null and empty texts have no n-grams
+    first such row if ids repeat). ``row`` is the given number of each row, or any number without one. Null and empty texts have no n-grams
     and link with nothing. Null ids come after all others.
 
     Documents with equal sets are one node, known by the set's 64-bit fingerprint, so copies never meet each other. All
@@ -242,7 +248,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     text = F.col("text").cast("binary")
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text)
+    rows = materialize(docs.select((F.monotonically_increasing_id() if row is None else row).alias("row"), "doc_id", text)
                        .mapInArrow(_describe, "row long, doc_id long, n long, node long"), "shingle-counts")
     ngrams = rows.agg(F.sum("n")).first()[0] or 0
     fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-ngrams // FRAGMENT_NGRAMS))
