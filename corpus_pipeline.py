@@ -1,7 +1,8 @@
 """From raw documents to training sequences: select, filter, drop near copies, decontaminate, pack.
 
 Each stage takes (spark, docs, folder), works on all that the stage before it kept, and returns a table that is written and
-read again before the next one. Every stage but the last returns documents with the columns that they came with.
+read again before the next one. Every stage but the last returns documents with the columns that they came with, which stay
+untouched whatever their names: operators see a document as one column beside its id and text.
 """
 
 from __future__ import annotations
@@ -15,26 +16,35 @@ from signalyard.functions.frames import materialize
 from signalyard.llm import decontamination, importance, near_copies, packing, quality_rules
 
 
+def _beside(docs: DataFrame) -> DataFrame:
+    """Each document whole in column ``doc``, with its id and text beside it for an operator to add its verdicts to."""
+    return docs.select(F.struct("*").alias("doc"), "doc_id", "text")
+
+
 def select_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that importance resampling chooses as like the labelled good ones."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return importance.resample(docs, labels).where("chosen").select(*docs.columns)
+    return importance.resample(_beside(docs), labels).where("chosen").select("doc.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that fail no rule of the current policy."""
-    return quality_rules.judged(docs).where(~quality_rules.fails(quality_rules.PROSE_1)).select(*docs.columns)
+    return quality_rules.judged(_beside(docs)).where(~quality_rules.fails(quality_rules.PROSE_1)).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies: the one with the smallest id."""
-    first = near_copies.near_copy_groups(docs).where("row = first_row").select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(first, "_row", "left_semi").select(*docs.columns)
+    """Keeps one document of each group of near copies: the one with the smallest id.
+
+    Rows are numbered once and written, so that the numbers of the rows to keep mean the same rows when they are looked up.
+    """
+    rows = materialize(_beside(docs).withColumn("row", F.monotonically_increasing_id()).drop("doc_id", "text"), "numbered")
+    groups = near_copies.near_copy_groups(rows.select("row", "doc.doc_id", "doc.text"), F.col("row"))
+    return rows.join(groups.where("row = first_row").select("row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    return decontamination.without_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return decontamination.without_passages(_beside(docs), spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
