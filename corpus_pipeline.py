@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, folder), works on all that the stage before it kept, and returns a table that is written and
 read again before the next one. Every stage but the last returns documents with the columns that they came with, which stay
-untouched whatever their names: operators see a document as one column beside its id and text.
+untouched whatever their names: operators see them as one column beside a document's id and text.
 """
 
 from __future__ import annotations
@@ -17,19 +17,24 @@ from signalyard.llm import decontamination, importance, near_copies, packing, qu
 
 
 def _beside(docs: DataFrame) -> DataFrame:
-    """Each document whole in column ``doc``, with its id and text beside it for an operator to add its verdicts to."""
-    return docs.select(F.struct("*").alias("doc"), "doc_id", "text")
+    """Each document's id and text, for an operator to add its verdicts to, with all other columns in one named ``doc``."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("nothing else"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("doc"))
+
+
+def _restored(judged: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents of ``judged`` with the columns of ``docs`` alone."""
+    return judged.select(*[c if c in ("doc_id", "text") else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def select_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that importance resampling chooses as like the labelled good ones."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return importance.resample(_beside(docs), labels).where("chosen").select("doc.*")
+    return _restored(importance.resample(_beside(docs), labels).where("chosen"), docs)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that fail no rule of the current policy."""
-    return quality_rules.judged(_beside(docs)).where(~quality_rules.fails(quality_rules.PROSE_1)).select("doc.*")
+    return _restored(quality_rules.judged(_beside(docs)).where(~quality_rules.fails(quality_rules.PROSE_1)), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,14 +42,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Rows are numbered once and written, so that the numbers of the rows to keep mean the same rows when they are looked up.
     """
-    rows = materialize(_beside(docs).withColumn("row", F.monotonically_increasing_id()).drop("doc_id", "text"), "numbered")
-    groups = near_copies.near_copy_groups(rows.select("row", "doc.doc_id", "doc.text"), F.col("row"))
-    return rows.join(groups.where("row = first_row").select("row"), "row", "left_semi").select("doc.*")
+    rows = materialize(_beside(docs).withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = near_copies.near_copy_groups(rows, F.col("row"))
+    return _restored(rows.join(groups.where("row = first_row").select("row"), "row", "left_semi"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    return decontamination.without_passages(_beside(docs), spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc.*")
+    return _restored(decontamination.without_passages(_beside(docs), spark.read.parquet(f"{folder}/benchmark.parquet")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
