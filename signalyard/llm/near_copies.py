@@ -144,18 +144,20 @@ def _able(batches: Batches) -> Batches:
     nodes, sizes, hashes = nodes[order], sizes[order].astype(np.int64), hashes[order]
     new = _starts(nodes)
     shared = np.diff(new, append=len(nodes))
-    for first, count in zip(new.tolist(), shared.tolist()):
-        size = int(sizes[first])
-        if 100 * count >= LEAST_PERCENT * size:
-            own = hashes[first:first + count]
-            part = np.argsort(own % np.uint64(PAIR_FRAGMENTS), kind="stable")
-            ends = np.searchsorted((own % np.uint64(PAIR_FRAGMENTS))[part], np.arange(PAIR_FRAGMENTS + 1))
-            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(own[part]))
+    able = np.flatnonzero(100 * shared >= LEAST_PERCENT * sizes[new])
+    for some in np.array_split(able, len(able) // 1000 + 1):
+        own, rare, ends = [hashes[:0]], [hashes[:0]], [np.zeros(1, np.int64)]
+        for first, count in zip(new[some].tolist(), shared[some].tolist()):
+            grams = hashes[first:first + count]
             # n-grams of one set only come first in the order, and take up places of the prefix
-            rare = own[:max(0, size * (100 - LEAST_PERCENT) // 100 + 1 - (size - count))]
-            yield pa.RecordBatch.from_arrays([_signed(nodes[first:first + 1]), pa.array([size]), pa.array([count]),
-                                              pa.ListArray.from_arrays(pa.array([0, len(rare)], pa.int32()), _signed(rare)),
-                                              pa.ListArray.from_arrays(pa.array([0, PAIR_FRAGMENTS], pa.int32()), parts)], ["node", "n", "s", "rare", "parts"])
+            rare.append(grams[:max(0, int(sizes[first]) * (100 - LEAST_PERCENT) // 100 + 1 - (int(sizes[first]) - count))])
+            part = grams % np.uint64(PAIR_FRAGMENTS)
+            own.append(grams[np.argsort(part, kind="stable")])
+            ends.append(np.bincount(part.astype(np.int64), minlength=PAIR_FRAGMENTS))
+        lists = lambda sizes, values: pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values)
+        yield pa.RecordBatch.from_arrays([
+            _signed(nodes[new[some]]), pa.array(sizes[new[some]]), pa.array(shared[some]), lists(list(map(len, rare)), _signed(np.concatenate(rare))),
+            lists([0] + [PAIR_FRAGMENTS] * len(some), lists(np.concatenate(ends), _signed(np.concatenate(own))))], ["node", "n", "s", "rare", "parts"])
 
 
 def _links_of(measured: DataFrame) -> DataFrame:
