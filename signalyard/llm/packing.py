@@ -20,6 +20,8 @@ from signalyard.llm.text import column_bytes, text_blocks
 GROUP_PIECES, MAX_ROUNDS = 50_000, 6
 #: Words whose ids a Python worker keeps; beyond that it starts afresh, which costs time only.
 KEPT_WORDS = 900_000
+#: What stands between words that are encoded as one text, and how many words such a text holds.
+MARK, MARKED_PARTS = b";", 100
 
 
 class WordIds(dict):
@@ -40,14 +42,32 @@ class WordIds(dict):
         if len(self) > KEPT_WORDS:
             self.clear()
         parts = {word: self._parts(word) for word in words.difference(self)}
-        new = list({part for own in parts.values() for part in own}.difference(self))
-        for first in range(0, len(new), 2_000):
-            some = new[first:first + 2_000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)):
-                self[part] = np.array(found.ids, "<u4").tobytes()
+        self._encode(list({part for own in parts.values() for part in own}.difference(self)))
         for word, own in parts.items():
             self[word] = b"".join([self[part] for part in own])
 
+    def _encode(self, parts: list[bytes]) -> None:
+        """Encodes many parts per text with a mark between them, as each text costs more than a part; odd ones go alone."""
+        alone = [part for part in parts if MARK in part or b"<|" in part]
+        joined = [part for part in parts if MARK not in part and b"<|" not in part]
+        mark = self._ids([MARK])[0]
+        texts = [joined[first:first + MARKED_PARTS] for first in range(0, len(joined), MARKED_PARTS)]
+        for some, ids in zip(texts, self._ids([(b" " + MARK + b" ").join(some) for some in texts])):
+            ends = np.append(np.flatnonzero(ids == mark), len(ids)) if len(mark) == 1 else ids[:0]
+            if len(ends) != len(some):  # the tokenizer made marks of other characters
+                alone += some
+                continue
+            found, ends = ids.tobytes(), (4 * ends).tolist()
+            self.update(zip(some, map(found.__getitem__, map(slice, [0, *(end + 4 for end in ends[:-1])], ends))))
+        self.update(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
+
+    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = []
+        for first in range(0, len(texts), 500):
+            some = [text.decode() for text in texts[first:first + 500]]
+            found += [np.array(one.ids, "<u4") for one in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return found
+
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, ...]:
         if b"<|" in word:  # special tokens are found before letters are lower-cased
