@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG
 from signalyard.functions.frames import materialize
+from signalyard.operators import accounts
 from signalyard.operators import activation as A
 from signalyard.operators import ci
 from signalyard.operators import diagnostics as D
@@ -295,6 +296,42 @@ def task_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     return E.task_follow_up(A.new_account_tasks(b.org_scores, b.signal_reasons, b.config), b.outcomes)
 
 
+# ---- accounts
+
+def acquisition_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Organizations, accounts to call and pipelines per source that users came from."""
+    b = _build(spark, folder)
+    return accounts.acquisition_quality(b.users, b.org_scores)
+
+
+def contact_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of organizations with a contact per box and plan, and the contact's lead."""
+    b = _build(spark, folder)
+    return accounts.contact_coverage(b.org_scores, b.user_scores)
+
+
+def funnel_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of organizations per plan that reach each setup step in their first 30 days."""
+    b = _build(spark, folder)
+    return accounts.funnel_by_plan(b.organizations, b.clean_events)
+
+
+def signal_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each signal stays a reason from one run date to the next."""
+    return accounts.signal_stability(_build(spark, folder).signal_reasons)
+
+
+def behavior_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of each two behaviours users show first."""
+    return accounts.behavior_order(_build(spark, folder).clean_events)
+
+
+def buying_committees(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each listed account's buying interest rests on one person."""
+    b = _build(spark, folder)
+    return accounts.buying_committees(b.org_scores, b.scored_events)
+
+
 # ---- diagnostics
 
 def ci_run_times(spark: SparkSession, folder: str) -> DataFrame:
