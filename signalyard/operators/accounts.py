@@ -1,4 +1,4 @@
-"""Where good accounts come from, how they start, who drives them, and how steady their signals are."""
+"""Where good accounts come from, how they start, who drives them, how steady their signals are, and which event fields can be trusted."""
 
 from __future__ import annotations
 
@@ -113,3 +113,24 @@ def buying_committees(scores: DataFrame, scored: DataFrame, high: tuple[int, int
     part, whole = high
     return listed.join(below, ["run_date", "value"]).select(
         *keys, "buyers", "top_user_id", "top_share", (whole * F.col("below") >= part * (F.col("eligible") - 1)).alias("stays_pqa"))
+
+
+def event_field_trust(events: DataFrame, users: DataFrame, organizations: DataFrame, projects: DataFrame) -> DataFrame:
+    """How often each field of the product events agrees with the record that it copies.
+
+    A field is unknown where it is filled, but there is nothing to compare it with.
+    """
+    copied = ["organization_id", "country", "device_type", "source"]
+    own = users.select("user_id", *[F.col(c).alias(f"user_{c}") for c in [*copied, "created_at"]])
+    plans = organizations.select("organization_id", F.lower("plan_type").alias("org_plan_type"))
+    owners = projects.select("project_id", F.col("organization_id").alias("project_owner"))
+    joined = events.join(own, "user_id", "left").join(plans, "organization_id", "left").join(owners, "project_id", "left")
+    agrees = {c: F.col(c) == F.col(f"user_{c}") for c in copied} | {
+        "plan_type": F.lower("plan_type") == F.col("org_plan_type"), "project_id": F.col("organization_id") == F.col("project_owner"),
+        "event_timestamp": F.col("event_timestamp") >= F.col("user_created_at")}
+    counts = joined.agg(F.array(*[F.struct(
+        F.lit(c).alias("field"), F.count("*").alias("events"), F.count_if(F.col(c).isNull()).alias("missing"),
+        F.count_if(F.col(c).isNotNull() & agree.isNull()).alias("unknown"), F.count_if(F.col(c).isNotNull() & agree).alias("agree"),
+        F.count_if(F.col(c).isNotNull() & ~agree).alias("disagree")) for c, agree in agrees.items()]).alias("fields"))
+    compared = F.col("agree") + F.col("disagree")
+    return counts.select(F.inline("fields")).withColumn("agreement", F.when(compared > 0, F.col("agree") / compared))

@@ -334,6 +334,12 @@ def buying_committees(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- diagnostics
 
+def event_field_trust(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each field of the product events agrees with the record that it copies."""
+    b = _build(spark, folder)
+    return accounts.event_field_trust(b.staged_events, b.users, b.organizations, b.projects)
+
+
 def ci_run_times(spark: SparkSession, folder: str) -> DataFrame:
     """Failure rate, run time and job time of CI pipelines per organization and month."""
     b = _build(spark, folder)

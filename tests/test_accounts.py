@@ -60,3 +60,16 @@ def test_accounts_that_rest_on_one_buyer(spark):
                                    "organization_id string, run_date date, user_id string, family string, weight long, in_org_score boolean")
     # Without u1, account a keeps 7 points and beats 5 of 6 others; without u4, account b keeps 2 and beats 2 of 6.
     assert found(accounts.buying_committees(scores, scored)) == {("a", D1, 3, "u1", 5 / 12, True), ("b", D1, 2, "u4", 0.8, False)}
+
+
+def test_event_fields_against_the_records_they_copy(spark):
+    at = lambda day: dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+    person = "user_id string, organization_id string, country string, device_type string, source string"
+    users = spark.createDataFrame([("u", "a", "SE", None, "ads", at(5))], f"{person}, created_at timestamp")
+    orgs = spark.createDataFrame([("a", "Free")], "organization_id string, plan_type string")
+    projects = spark.createDataFrame([("p", "a"), ("q", "b")], "project_id string, organization_id string")
+    events = spark.createDataFrame([("u", "a", "SE", "web", None, "free", "p", at(5)), ("u", "a", "se", "web", "ads", "scale", "q", at(4)), ("x", None, "SE", None, "ads", "free", "p", None)],
+                                   f"{person}, plan_type string, project_id string, event_timestamp timestamp")
+    assert found(accounts.event_field_trust(events, users, orgs, projects)) == {
+        ("organization_id", 3, 1, 0, 2, 0, 1.0), ("country", 3, 0, 1, 1, 1, 0.5), ("device_type", 3, 1, 2, 0, 0, None), ("source", 3, 1, 1, 1, 0, 1.0),
+        ("plan_type", 3, 0, 1, 1, 1, 0.5), ("project_id", 3, 0, 1, 1, 1, 0.5), ("event_timestamp", 3, 1, 0, 1, 1, 0.5)}
