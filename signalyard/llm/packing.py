@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import string
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -19,7 +20,9 @@ from signalyard.llm.text import column_bytes, text_blocks
 #: Pieces packed by one task, and rounds of exchange after which open gaps are accepted.
 GROUP_PIECES, MAX_ROUNDS = 50_000, 6
 #: Words whose ids a Python worker keeps; beyond that it starts afresh, which costs time only.
-KEPT_WORDS = 900_000
+KEPT_WORDS = 1_600_000
+#: Marks at the end of a word that are encoded apart from it.
+STOPS = string.punctuation.encode()
 #: What stands between words that are encoded as one text, and how many words such a text holds.
 MARK, MARKED_PARTS = b";", 100
 
@@ -73,7 +76,7 @@ class WordIds(dict):
         if b"<|" in word:  # special tokens are found before letters are lower-cased
             return (word,)
         word = word.lower()
-        core = word.rstrip(b".,;:!?")
+        core = word.rstrip(STOPS)
         return (core, word[len(core):]) if len(core) < len(word) and core[-1:].isalnum() else (word,)
 
 
