@@ -1,9 +1,13 @@
 """Edge cases of staging and cleaning on hand-made rows (ids and names are made up for the test)."""
 
+import random
+
 import pytest
 
 from signalyard.config import DEFAULT_CONFIG
+from signalyard.operators import cleaning as C
 from signalyard.plans.build import ScoreBuild
+from signalyard.schemas import TABLE_SCHEMAS
 
 from frames import event, ts, write_tables
 
@@ -64,3 +68,18 @@ def test_pipelines_and_jobs(build):
     assert pipes["p1"]["status"] == "success" and pipes["p2"]["status"] == "errored"
     job = build.jobs.first()
     assert job["duration_seconds"] == 30 and job["duration_seconds_recorded"] == -5
+
+
+def _deliveries(spark):
+    """Events with repeated and missing ids, users, names and times."""
+    rng = random.Random(5)
+    ids, users, names = [f"e{i}" for i in range(150)] + [None], ["u1", "u1", "u1", "u2", "", None], ["run_test", "signup", "", None]
+    rows = [(rng.choice(ids), rng.choice(users), "org_1", rng.choice(names), rng.choice([None, *[ts(f"2026-08-{d:02d}") for d in range(1, 9)]]),
+             rng.choice([None, "prj_1", "prj_2"]), None, None, None, None) for _ in range(300)]
+    return spark.createDataFrame(rows, TABLE_SCHEMAS["product_events"])
+
+
+def test_events_delivered_once_pass_unsorted(spark):
+    raw = _deliveries(spark)
+    want = sorted(map(str, C.stage_events(raw).collect()))
+    assert sorted(map(str, C.stage_stored_events(raw).collect())) == want and len(want) < raw.count()
