@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG
 from signalyard.operators import cleaning as C
@@ -70,6 +72,10 @@ def test_pipelines_and_jobs(build):
     assert job["duration_seconds"] == 30 and job["duration_seconds_recorded"] == -5
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _deliveries(spark):
     """Events with repeated and missing ids, users, names and times."""
     rng = random.Random(5)
@@ -83,3 +89,15 @@ def test_events_delivered_once_pass_unsorted(spark):
     raw = _deliveries(spark)
     want = sorted(map(str, C.stage_events(raw).collect()))
     assert sorted(map(str, C.stage_stored_events(raw).collect())) == want and len(want) < raw.count()
+
+
+@pytest.mark.parametrize("crowded", [0, 20, C.CROWDED])
+def test_occurrences_follow_time_and_id(spark, crowded):
+    staged = C.stage_events(_deliveries(spark))
+    order = Window.partitionBy("user_id", "event_name").orderBy("event_timestamp", "event_id")
+    want = staged.withColumn("user_event_occurrence", F.row_number().over(order)).collect()
+    assert sorted(map(str, C.number_events(staged, crowded).collect())) == sorted(map(str, want))
+
+
+def test_numbering_shuffles_events_once(build):
+    assert _plan(C.number_events(build.staged_events)).count("Exchange hashpartitioning") == 1
