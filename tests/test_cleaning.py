@@ -101,3 +101,7 @@ def test_occurrences_follow_time_and_id(spark, crowded):
 
 def test_numbering_shuffles_events_once(build):
     assert _plan(C.number_events(build.staged_events)).count("Exchange hashpartitioning") == 1
+
+
+def test_run_dates_go_to_the_events(build):
+    assert "BroadcastNestedLoopJoin BuildRight" in _plan(build.scored_events)
