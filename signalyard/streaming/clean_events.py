@@ -14,18 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.config import DEFAULT_CONFIG, ScoringConfig
+from signalyard.functions.frames import materialize
 from signalyard.operators import cleaning as C
 from signalyard.schemas import TABLE_SCHEMAS
 from signalyard.sources.marts import publish
 
 #: Keeps the state of a long history on the executors' disks and not in their memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: How much a batch takes in. Every batch commits the state of all partitions, so many small files share one.
+BATCH_BYTES = 4 << 30
 
 
-def follow_deliveries(spark: SparkSession, events_path: str, root: str, files_per_batch: int = 1) -> None:
+def follow_deliveries(spark: SparkSession, events_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Take in every delivered event file that ``root`` has not seen yet."""
     deliveries = (spark.readStream.schema(TABLE_SCHEMAS["product_events"])
-                  .option("maxFilesPerTrigger", files_per_batch).parquet(events_path))
+                  .option("maxBytesPerTrigger", batch_bytes).parquet(events_path))
     setting = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(setting)
     spark.conf.set(setting, STATE_STORE)  # read when the query starts
@@ -37,11 +40,12 @@ def follow_deliveries(spark: SparkSession, events_path: str, root: str, files_pe
 
 
 def run_clean_events_stream(spark: SparkSession, events_path: str, users: DataFrame, root: str,
-                            config: ScoringConfig = DEFAULT_CONFIG, files_per_batch: int = 1) -> DataFrame:
+                            config: ScoringConfig = DEFAULT_CONFIG, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Take in all new deliveries, then bring the clean event table under ``root`` up to date and return it.
 
     A run that was stopped goes on where it was. The table equals the one that a batch run makes of all deliveries.
     """
-    follow_deliveries(spark, events_path, root, files_per_batch)
+    follow_deliveries(spark, events_path, root, batch_bytes)
     log = spark.read.schema(TABLE_SCHEMAS["product_events"]).parquet(f"{root}/events")
-    return publish(C.clean_events(C.flag_events(C.stage_events(log), users, config)), f"{root}/clean_events")
+    staged = materialize(C.stage_stored_events(log), "streamed-events")
+    return publish(C.clean_events(C.flag_events(staged, users, config)), f"{root}/clean_events")

@@ -29,3 +29,11 @@ def test_copies_late_events_and_stops(spark, tmp_path):
     again = run_clean_events_stream(spark, f"{tmp_path}/in", users, root).collect()
     want = C.clean_events(C.flag_events(C.stage_events(frame(rows)), users)).collect()
     assert sorted(map(str, again)) == sorted(map(str, want)) and len({r["event_id"] for r in again}) == len(again) > 50
+
+
+def test_small_event_files_share_a_batch(spark, tmp_path):
+    rows = [event(f"e{i}", "u1", "org_1", "run_test", ts("2026-08-01")) for i in range(9)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["product_events"]).repartition(3).write.parquet(str(tmp_path / "in"))
+    follow_deliveries(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    assert spark.read.schema(TABLE_SCHEMAS["product_events"]).parquet(str(tmp_path / "state/events")).count() == 9
+    assert [f.name for f in (tmp_path / "state/_checkpoint/commits").iterdir() if f.name.isdigit()] == ["0"]
