@@ -15,6 +15,7 @@ from signalyard.operators import scoring as B
 from signalyard.schemas import TABLE_SCHEMAS
 from signalyard.sources.marts import publish as publish_table
 from signalyard.sources.marts import read_published
+from signalyard.streaming.clean_events import BATCH_BYTES
 
 
 def latest_outcomes_query(log_stream: DataFrame) -> DataFrame:
@@ -22,10 +23,13 @@ def latest_outcomes_query(log_stream: DataFrame) -> DataFrame:
     return B.latest_real_outcomes(C.stage_outcomes(log_stream))
 
 
-def run_latest_outcomes_stream(spark: SparkSession, log_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
-    """Process all outcome-log files available now and return the maintained table."""
+def run_latest_outcomes_stream(spark: SparkSession, log_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Process all outcome-log files available now and return the maintained table.
+
+    Each batch publishes the whole table, so small files share one.
+    """
     stream = (spark.readStream.schema(TABLE_SCHEMAS["pqa_outcomes"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(log_path))
+              .option("maxBytesPerTrigger", batch_bytes).parquet(log_path))
     out = f"{root}/latest_outcomes"
 
     def publish(batch: DataFrame, _: int) -> None:

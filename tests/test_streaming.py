@@ -5,6 +5,7 @@ import random
 from signalyard.operators import cleaning as C
 from signalyard.schemas import TABLE_SCHEMAS
 from signalyard.streaming.clean_events import follow_deliveries, run_clean_events_stream
+from signalyard.streaming.outcomes import run_latest_outcomes_stream
 
 from frames import event, ts
 
@@ -37,3 +38,11 @@ def test_small_event_files_share_a_batch(spark, tmp_path):
     follow_deliveries(spark, str(tmp_path / "in"), str(tmp_path / "state"))
     assert spark.read.schema(TABLE_SCHEMAS["product_events"]).parquet(str(tmp_path / "state/events")).count() == 9
     assert [f.name for f in (tmp_path / "state/_checkpoint/commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
+def test_small_outcome_files_share_a_publication(spark, tmp_path):
+    rows = [(f"o{i}", f"2026-08-1{i} 10:00:00", "org_1", "2026-08-10", "no_reply" if i < 8 else "not_now", None, "False", "rep") for i in range(9)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["pqa_outcomes"]).repartition(3).write.parquet(str(tmp_path / "in"))
+    latest = run_latest_outcomes_stream(spark, str(tmp_path / "in"), str(tmp_path / "state")).collect()
+    assert [(r["outcome"], r["n_times_logged"]) for r in latest] == [("not_now", 9)]
+    assert [f.name for f in (tmp_path / "state/latest_outcomes").iterdir() if f.name.startswith("version=")] == ["version=1"]
