@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from signalyard.config import DEFAULT_CONFIG
 from signalyard.operators import cleaning as C
+from signalyard.operators import quality as Q
+from signalyard.plans import jobs
 from signalyard.plans.build import ScoreBuild
 from signalyard.schemas import TABLE_SCHEMAS
 
@@ -105,3 +107,16 @@ def test_numbering_shuffles_events_once(build):
 
 def test_run_dates_go_to_the_events(build):
     assert "BroadcastNestedLoopJoin BuildRight" in _plan(build.scored_events)
+
+
+def test_checks_compute_only_the_tables_they_name(build):
+    fresh = ScoreBuild(build.tables, DEFAULT_CONFIG)
+    tables = jobs.check_tables(fresh)
+    Q.duplicate_keys(tables, Q.DUPLICATE_TARGETS)
+    assert "clean_events" in fresh.__dict__ and not {"org_scores", "user_scores", "signal_reasons"} & set(fresh.__dict__)
+    Q.not_null(tables, Q.NOT_NULL_TARGETS)
+    Q.key_combinations(tables, Q.KEY_COMBINATION_TARGETS)
+    Q.accepted_values(tables, Q.ACCEPTED_VALUE_TARGETS)
+    Q.relationships(tables, Q.RELATIONSHIP_TARGETS)
+    Q.accepted_range(tables, Q.RANGE_TARGETS)
+    assert {"user_scores", "org_scores"} <= set(fresh.__dict__)
