@@ -1,9 +1,9 @@
 """Keep the clean event log current as event deliveries stream in.
 
-Spark keeps the best copy of every event as streaming state, keyed by event id. A batch of deliveries looks up only its own
-events there and appends their best copies to a log, so it costs what it brings, however long the history is. A copy replaces
-another only if it is better by the same order as in a batch run. So the best row of an event in the log is the current
-one, whatever the split into batches, and a batch that is repeated after a failure changes nothing.
+A batch of deliveries is appended to a log, so it costs what it brings, however long the history is, and no state has to be
+kept for each event. When the table is brought up to date, a copy of an event in the log replaces another only if it is better by
+the same order as in a batch run. So the split into batches does not matter, and a batch that is repeated after a failure changes
+nothing.
 
 Occurrence numbers depend on all events of a user, and one late event can change many of them. They are therefore given
 once, when the table is brought up to date with the log, and not in every batch.
@@ -19,9 +19,7 @@ from signalyard.operators import cleaning as C
 from signalyard.schemas import TABLE_SCHEMAS
 from signalyard.sources.marts import publish
 
-#: Keeps the state of a long history on the executors' disks and not in their memory.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: How much a batch takes in. Every batch commits the state of all partitions, so many small files share one.
+#: How much a batch takes in. Every batch is planned and committed on its own, so many small files share one.
 BATCH_BYTES = 4 << 30
 
 
@@ -29,13 +27,9 @@ def follow_deliveries(spark: SparkSession, events_path: str, root: str, batch_by
     """Take in every delivered event file that ``root`` has not seen yet."""
     deliveries = (spark.readStream.schema(TABLE_SCHEMAS["product_events"])
                   .option("maxBytesPerTrigger", batch_bytes).parquet(events_path))
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_STORE)  # read when the query starts
-    query = (C.stage_events(deliveries).writeStream.outputMode("update")
-             .foreachBatch(lambda changed, _: changed.write.mode("append").parquet(f"{root}/events"))
+    query = (deliveries.select(*C.EVENT_COLUMNS).writeStream
+             .foreachBatch(lambda delivered, _: delivered.write.mode("append").parquet(f"{root}/events"))
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
-    spark.conf.set(setting, before)
     query.awaitTermination()
 
 

@@ -40,6 +40,14 @@ def test_small_event_files_share_a_batch(spark, tmp_path):
     assert [f.name for f in (tmp_path / "state/_checkpoint/commits").iterdir() if f.name.isdigit()] == ["0"]
 
 
+def test_deliveries_need_no_state_per_event(spark, tmp_path):
+    rows = [event(f"e{i % 5}", "u1", "org_1", "run_test", ts("2026-08-01"), "prj_0" if i > 4 else None) for i in range(10)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["product_events"]).write.parquet(str(tmp_path / "in"))
+    users = spark.createDataFrame([("u1", "org_1", None, None, None, None)], TABLE_SCHEMAS["users"])
+    assert run_clean_events_stream(spark, str(tmp_path / "in"), users, str(tmp_path / "state")).count() == 5
+    assert not (tmp_path / "state/_checkpoint/state").exists()
+
+
 def test_small_outcome_files_share_a_publication(spark, tmp_path):
     rows = [(f"o{i}", f"2026-08-1{i} 10:00:00", "org_1", "2026-08-10", "no_reply" if i < 8 else "not_now", None, "False", "rep") for i in range(9)]
     spark.createDataFrame(rows, TABLE_SCHEMAS["pqa_outcomes"]).repartition(3).write.parquet(str(tmp_path / "in"))
