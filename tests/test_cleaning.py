@@ -93,6 +93,19 @@ def test_events_delivered_once_pass_unsorted(spark):
     assert sorted(map(str, C.stage_stored_events(raw).collect())) == want and len(want) < raw.count()
 
 
+def test_many_repeated_ids_do_not_shuffle_the_other_events(spark, monkeypatch):
+    raw, limit = _deliveries(spark), "spark.sql.autoBroadcastJoinThreshold"
+    want, before = sorted(map(str, C.stage_events(raw).collect())), spark.conf.get(limit)
+    monkeypatch.setattr(C, "REPEAT_WORDS", 1)  # so few bits that single events share them with repeated ones
+    spark.conf.set(limit, "-1")  # as if the list of repeated ids were too long for Spark to send it to all tasks
+    try:
+        staged = C.stage_stored_events(raw)
+        assert "SortMergeJoin" not in _plan(staged)
+        assert sorted(map(str, staged.collect())) == want
+    finally:
+        spark.conf.set(limit, before)
+
+
 @pytest.mark.parametrize("crowded", [0, 20, C.CROWDED])
 def test_occurrences_follow_time_and_id(spark, crowded):
     staged = C.stage_events(_deliveries(spark))
