@@ -106,6 +106,14 @@ def test_many_repeated_ids_do_not_shuffle_the_other_events(spark, monkeypatch):
         spark.conf.set(limit, before)
 
 
+def test_pipelines_delivered_once_are_not_compared(spark, build):
+    rows = [(None if i % 9 == 0 else f"p{i % 40}", f"j{i % 3}", "o1", ts(f"2026-08-0{1 + i % 5}"), None, "success", "main", "push") for i in range(60)]
+    raw = spark.createDataFrame(rows, TABLE_SCHEMAS["pipelines"])
+    want = sorted(map(str, C.stage_pipelines(raw).collect()))
+    assert sorted(map(str, C.stage_stored_pipelines(raw).collect())) == want and len(want) < len(rows)
+    assert _plan(build.pipelines).count("Scan parquet") > 1  # one reading passes rows on, one compares repeated pipelines
+
+
 @pytest.mark.parametrize("crowded", [0, 20, C.CROWDED])
 def test_occurrences_follow_time_and_id(spark, crowded):
     staged = C.stage_events(_deliveries(spark))
