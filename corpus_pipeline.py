@@ -41,10 +41,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keeps one document of each group of near copies: the one with the smallest id.
 
     Rows are numbered once and written, so that the numbers of the rows to keep mean the same rows when they are looked up.
+    Tasks hold one bit for each row, 64 to a number, so that no text is shuffled to look it up.
     """
     rows = materialize(_beside(docs).withColumn("row", F.monotonically_increasing_id()), "numbered")
     groups = near_copies.near_copy_groups(rows, F.col("row"))
-    return _restored(rows.join(groups.where("row = first_row").select("row"), "row", "left_semi"), docs)
+    some, bit = F.shiftright("row", 6).alias("some"), F.col("row").bitwiseAND(F.lit(63)).cast("int")
+    kept = groups.where("row = first_row").groupBy(some).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return _restored(rows.withColumn("some", some).join(F.broadcast(kept), "some").where(F.getbit("bits", bit) == 1), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
